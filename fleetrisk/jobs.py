@@ -12,8 +12,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetrisk.operators import dimensions, facts, metrics, profile, quality, staging, views
+from fleetrisk.operators import (
+    changepoint,
+    dimensions,
+    facts,
+    metrics,
+    profile,
+    quality,
+    regressions,
+    staging,
+    views,
+)
 from fleetrisk.sources.tables import (
+    DEFAULT_AS_OF,
     DEFAULT_CUTOFF,
     DEFAULT_RUN_TIMESTAMP,
     Telemetry,
@@ -175,3 +186,69 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rare_event_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.rare_event_share(_t(spark, data_dir).clean_events)
+
+
+# Change-point detection and regressions ---------------------------------------
+
+def _detected(t: Telemetry) -> DataFrame:
+    daily = changepoint.daily_hazard_series(t.fact_trip_safety, DEFAULT_AS_OF)
+    return changepoint.changepoint_detect_with_checks(changepoint.changepoint_series(daily))
+
+
+def daily_hazard_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changepoint.daily_hazard_series(_t(spark, data_dir).fact_trip_safety, DEFAULT_AS_OF)
+
+
+def changepoint_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changepoint.changepoint_series(daily_hazard_series(spark, data_dir))
+
+
+def changepoint_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changepoint.changepoint_posterior(changepoint_series(spark, data_dir))
+
+
+def changepoint_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changepoint.changepoint_detect(changepoint_series(spark, data_dir))
+
+
+def changepoint_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changepoint.changepoint_outputs(_detected(_t(spark, data_dir)), DEFAULT_RUN_TIMESTAMP)
+
+
+def regression_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changepoint.regression_verdict(_detected(_t(spark, data_dir)))
+
+
+def fact_safety_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return regressions.fact_safety_regressions(_detected(t), t.fact_trip_safety,
+                                               DEFAULT_RUN_TIMESTAMP)
+
+
+def regression_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    detected = _detected(t)
+    outputs = changepoint.changepoint_outputs(detected, DEFAULT_RUN_TIMESTAMP)
+    return regressions.regression_alerts(outputs, detected, DEFAULT_RUN_TIMESTAMP)
+
+
+def mean_time_to_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regressions.mean_time_to_detection(fact_safety_regressions(spark, data_dir))
+
+
+def safety_regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    episodes = regressions.fact_safety_regressions(_detected(t), t.fact_trip_safety,
+                                                   DEFAULT_RUN_TIMESTAMP)
+    dim = dimensions.dim_vehicles(t.clean_trips, DEFAULT_RUN_TIMESTAMP)
+    return regressions.safety_regression_summary(episodes, dim)
+
+
+def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return regressions.threshold_alerts(t.fact_trip_safety, t.table("upload_manifests"),
+                                        t.staging(), t.table("metric_targets"))
+
+
+def rare_event_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regressions.rare_event_spike_alerts(_t(spark, data_dir).fact_trip_safety)

@@ -3,7 +3,16 @@
 import pytest
 
 from fleetrisk import jobs
-from fleetrisk.operators import dimensions, facts, metrics, profile, quality, views
+from fleetrisk.operators import (
+    changepoint,
+    dimensions,
+    facts,
+    metrics,
+    profile,
+    quality,
+    regressions,
+    views,
+)
 from tests.conftest import sf_dir
 from tests.oracle import assert_same, duck
 
@@ -40,6 +49,10 @@ CASES = {
     "numeric_profile": (jobs.numeric_profile, profile.NUMERIC_PROFILE_SQL),
     "category_counts": (jobs.category_counts, profile.CATEGORY_COUNTS_SQL),
     "rare_event_share": (jobs.rare_event_share, profile.RARE_EVENT_SHARE_SQL),
+    "daily_hazard_series": (jobs.daily_hazard_series, changepoint.DAILY_HAZARD_SERIES_SQL),
+    "changepoint_series": (jobs.changepoint_series, changepoint.CHANGEPOINT_SERIES_SQL),
+    "threshold_alerts": (jobs.threshold_alerts, regressions.THRESHOLD_ALERTS_SQL),
+    "rare_event_spike_alerts": (jobs.rare_event_spike_alerts, regressions.RARE_EVENT_SPIKE_ALERTS_SQL),
 }
 
 
