@@ -20,7 +20,9 @@ from fleetrisk.operators import (
     profile,
     quality,
     regressions,
+    sampling,
     staging,
+    survival,
     views,
 )
 from fleetrisk.sources.tables import (
@@ -28,6 +30,7 @@ from fleetrisk.sources.tables import (
     DEFAULT_CUTOFF,
     DEFAULT_RUN_TIMESTAMP,
     Telemetry,
+    new_run_dir,
     read_table,
 )
 
@@ -252,3 +255,96 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rare_event_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return regressions.rare_event_spike_alerts(_t(spark, data_dir).fact_trip_safety)
+
+
+# Survival ------------------------------------------------------------------------
+
+def survival_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survival.survival_cohort(_t(spark, data_dir).fact_trip_safety, DEFAULT_AS_OF)
+
+
+def weibull_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survival.weibull_log_likelihood(survival_cohort(spark, data_dir))
+
+
+def weibull_pooled_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survival.weibull_pooled_fit(survival_cohort(spark, data_dir))
+
+
+# Rare-event sampling experiment ------------------------------------------------------
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.rare_event_features(_t(spark, data_dir).fact_trip_safety, DEFAULT_AS_OF)
+
+
+def rare_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir)
+
+
+def weights_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.weights_stratified(_features(spark, data_dir))
+
+
+def rare_event_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = _features(spark, data_dir).checkpoint()
+    model = sampling.fit_propensity(features)
+    sampling.save_model(model, new_run_dir(spark, "propensity-model"))
+    return sampling.rare_event_propensity(features, model=model)
+
+
+def weights_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.weights_importance(rare_event_propensity(spark, data_dir))
+
+
+def weights_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = _features(spark, data_dir).checkpoint()
+    model = sampling.fit_propensity(features)
+    importance = sampling.weights_importance(sampling.rare_event_propensity(features, model=model))
+    return sampling.weights_adaptive(sampling.weights_stratified(features), importance)
+
+
+def weighted_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = _features(spark, data_dir)
+    weights = sampling.weights_stratified(features).select("trip_id", "weight_stratified")
+    return sampling.weighted_resample(features.join(weights, "trip_id"), "weight_stratified")
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.stratified_split(_features(spark, data_dir)).select("trip_id", "label", "split")
+
+
+def rare_event_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = sampling.stratified_split(_features(spark, data_dir)).checkpoint()
+    return sampling.rare_event_detector(split, "stratified")
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rare_event_detector(spark, data_dir).checkpoint()
+
+
+def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.confusion_metrics(_scored(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.roc_auc(_scored(spark, data_dir))
+
+
+def first_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.first_detection_delay(_scored(spark, data_dir))
+
+
+def compare_sampling_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.compare_sampling_methods(_features(spark, data_dir)).checkpoint()
+
+
+def improvement_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.improvement_vs_baseline(compare_sampling_methods(spark, data_dir))
+
+
+def sampling_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = _features(spark, data_dir).checkpoint()
+    comparison = sampling.compare_sampling_methods(features).checkpoint()
+    improvement = sampling.improvement_vs_baseline(comparison)
+    rate = sampling.train_label_rate(features)
+    return sampling.sampling_results(comparison, improvement, rate, DEFAULT_RUN_TIMESTAMP)
