@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetrisk.operators import (
     changepoint,
     dimensions,
+    extracts,
     facts,
     metrics,
     profile,
@@ -25,6 +26,7 @@ from fleetrisk.operators import (
     survival,
     views,
 )
+from fleetrisk.plans import exports, ingest, warehouse
 from fleetrisk.sources.tables import (
     DEFAULT_AS_OF,
     DEFAULT_CUTOFF,
@@ -348,3 +350,78 @@ def sampling_results(spark: SparkSession, data_dir: str) -> DataFrame:
     improvement = sampling.improvement_vs_baseline(comparison)
     rate = sampling.train_label_rate(features)
     return sampling.sampling_results(comparison, improvement, rate, DEFAULT_RUN_TIMESTAMP)
+
+
+# Dashboard extracts ----------------------------------------------------------------
+
+def extract_fleet_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extracts.extract_fleet_overview(_t(spark, data_dir).fact_trip_safety)
+
+
+def extract_rare_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extracts.extract_rare_events(_t(spark, data_dir).fact_events)
+
+
+def extract_changepoint_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    series = changepoint.changepoint_series(
+        changepoint.daily_hazard_series(t.fact_trip_safety, DEFAULT_AS_OF))
+    fleet = series.filter("series_id = 'AGGREGATE'")
+    return extracts.extract_changepoint_timeline(fleet, changepoint.changepoint_detect(fleet))
+
+
+def extract_mttd_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extracts.extract_mttd_comparison(sampling_results(spark, data_dir))
+
+
+def extract_vehicle_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    current = dimensions.current_vehicle_versions(t.table("vehicle_updates"))
+    return extracts.extract_vehicle_details(t.fact_trip_safety, current)
+
+
+def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    frames = {
+        "extract_fleet_overview": extract_fleet_overview(spark, data_dir),
+        "extract_rare_events": extract_rare_events(spark, data_dir),
+        "extract_changepoint_timeline": extract_changepoint_timeline(spark, data_dir),
+        "extract_mttd_comparison": extract_mttd_comparison(spark, data_dir),
+        "extract_vehicle_details": extract_vehicle_details(spark, data_dir),
+    }
+    return extracts.export_dashboard_extracts(spark, frames, new_run_dir(spark, "extracts"),
+                                              DEFAULT_RUN_TIMESTAMP)
+
+
+# Loading and publishing ------------------------------------------------------------------
+
+INGEST_RUN_DATE = dt.date(2025, 3, 10)
+
+
+def ingest_daily_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "ingest")
+    return ingest.ingest_daily_folder(spark, _t(spark, data_dir).staging(), root, INGEST_RUN_DATE)
+
+
+def export_staging_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_staging_jsonl(spark, _t(spark, data_dir).staging(),
+                                        new_run_dir(spark, "jsonl"))
+
+
+def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "warehouse")
+    return warehouse.load_star_schema(spark, _t(spark, data_dir).staging(), root,
+                                      DEFAULT_RUN_TIMESTAMP)
+
+
+def rebuild_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build facts from the uploads seen before the cutoff, then rebuild what later ones touch."""
+    from fleetrisk.functions.columns import ts_literal
+    from pyspark.sql import functions as F
+
+    staging_all = _t(spark, data_dir).staging()
+    early = {k: v.filter(F.col("ingestion_timestamp") < ts_literal(DEFAULT_CUTOFF))
+             for k, v in staging_all.items()}
+    root = new_run_dir(spark, "rebuild")
+    warehouse.load_star_schema(spark, early, root, DEFAULT_RUN_TIMESTAMP).collect()
+    return warehouse.rebuild_late_partitions(spark, staging_all, root, DEFAULT_CUTOFF,
+                                             DEFAULT_RUN_TIMESTAMP)

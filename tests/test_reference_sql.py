@@ -6,11 +6,13 @@ from fleetrisk import jobs
 from fleetrisk.operators import (
     changepoint,
     dimensions,
+    extracts,
     facts,
     metrics,
     profile,
     quality,
     regressions,
+    survival,
     views,
 )
 from tests.conftest import sf_dir
@@ -53,6 +55,10 @@ CASES = {
     "changepoint_series": (jobs.changepoint_series, changepoint.CHANGEPOINT_SERIES_SQL),
     "threshold_alerts": (jobs.threshold_alerts, regressions.THRESHOLD_ALERTS_SQL),
     "rare_event_spike_alerts": (jobs.rare_event_spike_alerts, regressions.RARE_EVENT_SPIKE_ALERTS_SQL),
+    "survival_cohort": (jobs.survival_cohort, survival.SURVIVAL_COHORT_SQL),
+    "weibull_log_likelihood": (jobs.weibull_log_likelihood, survival.WEIBULL_LOG_LIKELIHOOD_SQL),
+    "extract_fleet_overview": (jobs.extract_fleet_overview, extracts.EXTRACT_FLEET_OVERVIEW_SQL),
+    "extract_rare_events": (jobs.extract_rare_events, extracts.EXTRACT_RARE_EVENTS_SQL),
 }
 
 
