@@ -425,3 +425,34 @@ def rebuild_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.load_star_schema(spark, early, root, DEFAULT_RUN_TIMESTAMP).collect()
     return warehouse.rebuild_late_partitions(spark, staging_all, root, DEFAULT_CUTOFF,
                                              DEFAULT_RUN_TIMESTAMP)
+
+
+def _survival(spark: SparkSession, data_dir: str):
+    cohort = survival_cohort(spark, data_dir).checkpoint()
+    fit = survival.fit_survival_posterior(cohort)
+    return fit, survival.vehicle_summaries(fit).checkpoint()
+
+
+def survival_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
+    fit, summaries = _survival(spark, data_dir)
+    return survival.survival_posterior(fit, summaries)
+
+
+def hazard_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    fit, summaries = _survival(spark, data_dir)
+    return survival.hazard_curve(fit, summaries)
+
+
+def time_to_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    fit, summaries = _survival(spark, data_dir)
+    return survival.time_to_event(fit, summaries)
+
+
+def survival_predictive_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, summaries = _survival(spark, data_dir)
+    return survival.survival_predictive_check(summaries)
+
+
+def survival_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    fit, summaries = _survival(spark, data_dir)
+    return survival.survival_outputs(fit, summaries, DEFAULT_RUN_TIMESTAMP)
