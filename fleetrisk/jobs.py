@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.operators import (
     changepoint,
+    diagnostics,
     dimensions,
     extracts,
     facts,
@@ -26,7 +27,7 @@ from fleetrisk.operators import (
     survival,
     views,
 )
-from fleetrisk.plans import exports, ingest, warehouse
+from fleetrisk.plans import daily_run, exports, ingest, warehouse
 from fleetrisk.sources.tables import (
     DEFAULT_AS_OF,
     DEFAULT_CUTOFF,
@@ -37,6 +38,7 @@ from fleetrisk.sources.tables import (
 )
 
 FRESHNESS_AS_OF = dt.datetime(2025, 6, 20, tzinfo=dt.timezone.utc)
+DAILY_RUN_DATE = dt.date(2025, 6, 1)
 
 
 def _t(spark: SparkSession, data_dir: str) -> Telemetry:
@@ -456,3 +458,32 @@ def survival_predictive_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def survival_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, summaries = _survival(spark, data_dir)
     return survival.survival_outputs(fit, summaries, DEFAULT_RUN_TIMESTAMP)
+
+
+def convergence_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    cohort = survival_cohort(spark, data_dir).checkpoint()
+    fit = survival.fit_survival_posterior(cohort)
+    summary = diagnostics.posterior_summary(survival.posterior_draws(fit))
+    return diagnostics.convergence_grade(summary)
+
+
+# Publishing and the daily run -------------------------------------------------------
+
+def publish_model_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one run's result and alert CSVs, publish them, then publish them again."""
+    t = _t(spark, data_dir)
+    results = daily_run.model_results(t.fact_trip_safety, DEFAULT_AS_OF, DEFAULT_RUN_TIMESTAMP)
+    root = new_run_dir(spark, "publish")
+    paths = daily_run.write_result_files(results, root)
+    first = exports.publish_model_results(spark, paths, root).checkpoint()
+    exports.publish_model_results(spark, paths, root).collect()
+    return first
+
+
+def daily_safety_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "daily")
+    return daily_run.daily_safety_run(spark, _t(spark, data_dir).staging(),
+                                      {name: _t(spark, data_dir).table(name) for name in (
+                                          "vehicle_updates", "upload_manifests",
+                                          "metric_targets", "regression_windows")},
+                                      root, DAILY_RUN_DATE)
