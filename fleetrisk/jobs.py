@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the raw tables.
 
-Every job reads the raw staging tables (and the small reference tables) of
+Every job reads the raw staging tables (and the small lookup tables) of
 `data_dir`, derives what it needs with the operators, and returns a DataFrame
 without collecting it. Jobs that must persist results write under the
 session's shared checkpoint folder and return a summary read back from it.
@@ -198,8 +198,10 @@ def rare_event_share(spark: SparkSession, data_dir: str) -> DataFrame:
 # Change-point detection and regressions ---------------------------------------
 
 def _detected(t: Telemetry) -> DataFrame:
+    """Change-point summaries, written once so that later joins do not refit the series."""
     daily = changepoint.daily_hazard_series(t.fact_trip_safety, DEFAULT_AS_OF)
-    return changepoint.changepoint_detect_with_checks(changepoint.changepoint_series(daily))
+    return changepoint.changepoint_detect_with_checks(
+        changepoint.changepoint_series(daily)).checkpoint()
 
 
 def daily_hazard_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -246,9 +246,16 @@ def _detect_rows(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _fittable(series: DataFrame) -> DataFrame:
-    """Series with at least two rows; a single row has no change position."""
+    """Series with at least two rows, spread by series over every core.
+
+    A single row has no change position. Series tables are small in bytes, so
+    without the explicit spread adaptive execution would pack all series into
+    one partition and the numeric work would run in a single task.
+    """
     n = F.count(F.lit(1)).over(Window.partitionBy("series_id"))
-    return series.withColumn("_n", n).filter(F.col("_n") >= 2).drop("_n")
+    spread = 2 * series.sparkSession.sparkContext.defaultParallelism
+    return series.withColumn("_n", n).filter(F.col("_n") >= 2).drop("_n").repartition(
+        spread, "series_id")
 
 
 def changepoint_posterior(series: DataFrame) -> DataFrame:

@@ -112,8 +112,8 @@ def tag_regression_periods(clean_trips: DataFrame, windows: DataFrame) -> DataFr
             "*", F.explode(F.sequence(utc_date("_w_start"),
                                       F.coalesce(utc_date("_w_end"), F.col("_last")))).alias("_day")
         ).drop("_last")
-        joined = trips.withColumn("_day", utc_date("start_timestamp")).join(
-            days, (F.col("_day") == days["_day"]) & covers, "left"
+        joined = trips.withColumn("_trip_day", utc_date("start_timestamp")).join(
+            days, (F.col("_trip_day") == F.col("_day")) & covers, "left"
         )
     best = F.min_by(F.struct("window_id", "hazard_multiplier"), F.struct("_w_start", "window_id"))
     return joined.groupBy("trip_id").agg(best.alias("_best")).select(

@@ -117,7 +117,7 @@ def ingest_up_to(spark: SparkSession, landed: dict[str, DataFrame], root: str,
 
 
 def daily_safety_run(spark: SparkSession, landed: dict[str, DataFrame],
-                     reference: dict[str, DataFrame], root: str, run_date: dt.date) -> DataFrame:
+                     lookups: dict[str, DataFrame], root: str, run_date: dt.date) -> DataFrame:
     """Run the whole daily job for run_date into the warehouse at root."""
     run_timestamp = dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time(),
                                         tzinfo=dt.timezone.utc)
@@ -131,7 +131,7 @@ def daily_safety_run(spark: SparkSession, landed: dict[str, DataFrame],
     warehouse.load_star_schema(spark, staging, root, run_timestamp).collect()
     warehouse.rebuild_late_partitions(spark, staging, root, run_timestamp - dt.timedelta(days=1),
                                       run_timestamp).collect()
-    versions = dimensions.vehicle_scd2_merge(reference["vehicle_updates"])
+    versions = dimensions.vehicle_scd2_merge(lookups["vehicle_updates"])
     dimensions.write_dimension_snapshot(versions, os.path.join(root, "dim_vehicle_versions"),
                                         run_timestamp)
 
@@ -144,8 +144,8 @@ def daily_safety_run(spark: SparkSession, landed: dict[str, DataFrame],
     append_new_keys(spark, episodes, episodes_path, ["vehicle_id", "regression_start_timestamp"])
 
     staging_for_quality = {k: v for k, v in staging.items()}
-    threshold = regressions.threshold_alerts(facts, reference["upload_manifests"],
-                                             staging_for_quality, reference["metric_targets"])
+    threshold = regressions.threshold_alerts(facts, lookups["upload_manifests"],
+                                             staging_for_quality, lookups["metric_targets"])
     threshold = threshold.filter(F.col("date_key") == F.lit(run_date))
     spikes = regressions.rare_event_spike_alerts(facts).filter(F.col("date_key") == F.lit(run_date))
     results["alerts"] = results["alerts"].unionByName(
