@@ -90,19 +90,59 @@ def fact_trip_safety(clean_trips: DataFrame, clean_events: DataFrame,
     )
 
 
-def fact_events(clean_trips: DataFrame, clean_events: DataFrame,
-                run_timestamp: dt.datetime) -> DataFrame:
-    """One row per clean event of a known trip, with its position and gaps inside the trip."""
+# A trip with more events than this has its event sequence computed in time pieces,
+# so no single task has to sort the whole trip.
+HOT_TRIP_EVENTS = 5_000_000
+TRIP_PIECES = 32
+
+
+def _time_pieces(events: DataFrame, hot_trip_events: int, pieces: int) -> DataFrame:
+    """Piece boundaries (event-time quantiles, in micros) of trips above hot_trip_events.
+
+    At most (all events / hot_trip_events) trips qualify, each with pieces - 1
+    boundaries, so the table has a fixed bound and is broadcast.
+    """
+    hot = events.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n")).filter(
+        F.col("_n") > hot_trip_events).select("trip_id")
+    probs = [k / pieces for k in range(1, pieces)]
+    return events.join(F.broadcast(hot), "trip_id", "left_semi").groupBy("trip_id").agg(
+        F.percentile_approx(F.unix_micros("event_timestamp"), probs, 10_000).alias("_bounds"))
+
+
+def fact_events(clean_trips: DataFrame, clean_events: DataFrame, run_timestamp: dt.datetime,
+                hot_trip_events: int = HOT_TRIP_EVENTS, pieces: int = TRIP_PIECES) -> DataFrame:
+    """One row per clean event of a known trip, with its position and gaps inside the trip.
+
+    Events are ordered by time then id inside their trip. Ordinary trips are one
+    window partition. Very large trips are cut into time pieces at quantiles of
+    their event times; each piece is numbered on its own and shifted by the sizes
+    of the earlier pieces, and a piece's first event takes the last time of the
+    previous piece as its predecessor, so results equal one window over the trip.
+    """
     trips = clean_trips.select(
         "trip_id", F.col("driver_id"), F.col("start_timestamp").alias("_trip_start")
     )
     events = clean_events.select(
         "event_id", "trip_id", "vehicle_id", "event_timestamp", "event_type", "event_severity",
         "intervention_type", "latency_ms", "confidence_score", "fault_code",
+    ).join(trips, "trip_id", "inner")
+    bounds = _time_pieces(events, hot_trip_events, pieces)
+    ts_us = F.unix_micros("event_timestamp")
+    keyed = events.join(F.broadcast(bounds), "trip_id", "left").withColumn(
+        "_piece", F.coalesce(F.size(F.filter("_bounds", lambda b: b <= ts_us)), F.lit(0)))
+    piece_stats = keyed.filter(F.col("_bounds").isNotNull()).groupBy("trip_id", "_piece").agg(
+        F.count(F.lit(1)).alias("_size"), F.max("event_timestamp").alias("_last"))
+    along = Window.partitionBy("trip_id").orderBy("_piece")
+    offsets = piece_stats.select(
+        "trip_id", "_piece",
+        F.coalesce(F.sum("_size").over(along.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.lag("_last").over(along).alias("_before"),
     )
-    w = Window.partitionBy("trip_id").orderBy("event_timestamp", "event_id")
-    previous = F.coalesce(F.lag("event_timestamp").over(w), F.col("_trip_start"))
-    return events.join(trips, "trip_id", "inner").select(
+    w = Window.partitionBy("trip_id", "_piece").orderBy("event_timestamp", "event_id")
+    previous = F.coalesce(F.lag("event_timestamp").over(w), F.col("_before"), F.col("_trip_start"))
+    position = F.row_number().over(w) - 1 + F.coalesce(F.col("_offset"), F.lit(0))
+    return keyed.join(F.broadcast(offsets), ["trip_id", "_piece"], "left").select(
         "event_id", "trip_id", "vehicle_id", "driver_id",
         utc_date("event_timestamp").alias("date_key"),
         "event_timestamp",
@@ -113,7 +153,7 @@ def fact_events(clean_trips: DataFrame, clean_events: DataFrame,
         .alias("time_since_trip_start_seconds"),
         whole_seconds_between(previous, "event_timestamp").cast("double")
         .alias("time_since_last_event_seconds"),
-        (F.row_number().over(w) - 1).cast("long").alias("events_in_trip_before"),
+        position.cast("long").alias("events_in_trip_before"),
         ts_literal(run_timestamp).alias("load_timestamp"),
     )
 

@@ -93,21 +93,22 @@ def clean_rows(df: DataFrame, table: str) -> DataFrame:
 
 
 def dedup_summary(df: DataFrame, table: str) -> DataFrame:
-    """Per record id: the kept row's ingestion time and file, and the number of valid copies."""
+    """Per record id: the kept row's ingestion time and file, and the number of valid copies.
+
+    The kept row comes from a top-1 window that Spark limits map-side, and the
+    copy count from a partially aggregated count, so an id with a huge number of
+    copies is reduced before any shuffle instead of landing whole in one task.
+    """
     id_col = ID_COLUMNS[table]
-    w = _latest_first(table)
-    return (
-        valid_rows(df, table)
-        .withColumn("_rank", F.row_number().over(w))
-        .withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy(id_col)))
-        .filter(F.col("_rank") == 1)
-        .select(
-            F.lit(table).alias("table_name"),
-            F.col(id_col).alias("record_id"),
-            "ingestion_timestamp",
-            "source_file",
-            "copies",
-        )
+    valid = valid_rows(df, table)
+    kept = clean_rows(valid, table).select(id_col, "ingestion_timestamp", "source_file")
+    copies = valid.groupBy(id_col).agg(F.count(F.lit(1)).alias("copies"))
+    return kept.join(copies, id_col).select(
+        F.lit(table).alias("table_name"),
+        F.col(id_col).alias("record_id"),
+        "ingestion_timestamp",
+        "source_file",
+        "copies",
     )
 
 

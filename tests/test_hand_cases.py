@@ -138,3 +138,23 @@ def test_regression_windows_day_bucket_path_matches_broadcast(spark, monkeypatch
     monkeypatch.setattr(metrics, "BROADCAST_ROW_LIMIT", 0)
     large = sorted(tuple(r) for r in metrics.tag_regression_periods(trips, windows).collect())
     assert small == large == [("a", 1, True, 1.5), ("b", 1, True, 1.5), ("c", 1, True, 1.5)]
+
+
+def test_hot_trip_pieces_equal_single_window(spark):
+    import random
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 3, 1, 8, 0)
+    trips = spark.createDataFrame([_trip("big", "v", None, base), _trip("small", "v", None, base)],
+                                  STAGING_TRIPS)
+    rows = [_event(f"b{i:04d}", "big", base + dt.timedelta(seconds=rnd.randint(0, 3000)),
+                   "fault", "info", "FAULT_001", 1.0) for i in range(400)]
+    rows += [_event(f"s{i}", "small", base + dt.timedelta(seconds=i), "fault", "info", None, 2.0)
+             for i in range(5)]
+    events = spark.createDataFrame(rows, STAGING_EVENTS)
+    whole = facts.fact_events(trips, events, RUN)
+    split = facts.fact_events(trips, events, RUN, hot_trip_events=100, pieces=7)
+    cols = ["event_id", "events_in_trip_before", "time_since_last_event_seconds"]
+    a = sorted(tuple(r) for r in whole.select(*cols).collect())
+    b = sorted(tuple(r) for r in split.select(*cols).collect())
+    assert a == b
+    assert sorted(r[1] for r in a if r[0].startswith("b")) == list(range(400))
