@@ -462,11 +462,15 @@ def survival_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.survival_outputs(fit, summaries, DEFAULT_RUN_TIMESTAMP)
 
 
-def convergence_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+def posterior_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, sd, 94% HDI, MCSE, bulk/tail ESS and R-hat of draws from the survival posterior."""
     cohort = survival_cohort(spark, data_dir).checkpoint()
     fit = survival.fit_survival_posterior(cohort)
-    summary = diagnostics.posterior_summary(survival.posterior_draws(fit))
-    return diagnostics.convergence_grade(summary)
+    return diagnostics.posterior_summary(survival.posterior_draws(fit))
+
+
+def convergence_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.convergence_grade(posterior_summary(spark, data_dir))
 
 
 # Publishing and the daily run -------------------------------------------------------
@@ -489,3 +493,15 @@ def daily_safety_run(spark: SparkSession, data_dir: str) -> DataFrame:
                                           "vehicle_updates", "upload_manifests",
                                           "metric_targets", "regression_windows")},
                                       root, DAILY_RUN_DATE)
+
+
+# Added reports -----------------------------------------------------------------------
+
+def driver_safety_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return views.driver_safety_performance(
+        t.fact_trip_safety, dimensions.dim_drivers(t.clean_trips, DEFAULT_RUN_TIMESTAMP))
+
+
+def upload_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.upload_delay_profile(_t(spark, data_dir).staging())

@@ -242,3 +242,44 @@ SELECT d.event_type_key, d.event_category, d.event_severity, d.is_critical, d.is
 FROM fact_events f JOIN dim_event_types d ON f.event_type_key = d.event_type_key
 GROUP BY 1, 2, 3, 4, 5 ORDER BY total_events DESC
 """
+
+
+def driver_safety_performance(facts: DataFrame, dim_drivers: DataFrame) -> DataFrame:
+    """Lifetime safety per current driver: trips, vehicles driven, score, criticals, safe rides.
+
+    Facts are aggregated per driver before the join with the one-row-per-driver
+    dimension, so the join never sees trip rows.
+    """
+    per_driver = facts.filter(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(
+        F.count_distinct("trip_id").cast("long").alias("total_trips"),
+        F.count_distinct("vehicle_id").cast("long").alias("vehicles_driven"),
+        F.avg("safety_score").alias("avg_safety_score"),
+        F.sum("critical_events").cast("long").alias("total_critical_events"),
+        (F.count_if(F.col("safe_ride_flag")) / F.count(F.lit(1))).alias("safe_ride_rate"),
+        F.min("date_key").alias("first_trip_date"),
+        F.max("date_key").alias("last_trip_date"),
+    )
+    current = dim_drivers.filter(F.col("is_current")).select(
+        "driver_id", "driver_category", "driver_experience_years")
+    return per_driver.join(current, "driver_id", "inner").select(
+        "driver_id", "driver_category", "driver_experience_years", "total_trips",
+        "vehicles_driven", "avg_safety_score", "total_critical_events", "safe_ride_rate",
+        "first_trip_date", "last_trip_date",
+    )
+
+
+DRIVER_SAFETY_PERFORMANCE_SQL = FACT_CTES + """
+SELECT f.driver_id,
+       CASE CAST(('0x' || substr(md5(f.driver_id), 1, 15)) AS BIGINT) % 3
+            WHEN 0 THEN 'professional' WHEN 1 THEN 'consumer' ELSE 'test' END AS driver_category,
+       CAST(2 + CAST(('0x' || substr(md5(f.driver_id), 1, 15)) AS BIGINT) % 20 AS BIGINT)
+         AS driver_experience_years,
+       CAST(count(DISTINCT f.trip_id) AS BIGINT) AS total_trips,
+       CAST(count(DISTINCT f.vehicle_id) AS BIGINT) AS vehicles_driven,
+       avg(f.safety_score) AS avg_safety_score,
+       CAST(sum(f.critical_events) AS BIGINT) AS total_critical_events,
+       count(*) FILTER (WHERE f.safe_ride_flag) / count(*) AS safe_ride_rate,
+       min(f.date_key) AS first_trip_date, max(f.date_key) AS last_trip_date
+FROM fact_trip_safety f WHERE f.driver_id IS NOT NULL
+GROUP BY f.driver_id
+"""

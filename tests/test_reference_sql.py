@@ -59,6 +59,9 @@ CASES = {
     "weibull_log_likelihood": (jobs.weibull_log_likelihood, survival.WEIBULL_LOG_LIKELIHOOD_SQL),
     "extract_fleet_overview": (jobs.extract_fleet_overview, extracts.EXTRACT_FLEET_OVERVIEW_SQL),
     "extract_rare_events": (jobs.extract_rare_events, extracts.EXTRACT_RARE_EVENTS_SQL),
+    "driver_safety_performance": (jobs.driver_safety_performance,
+                                  views.DRIVER_SAFETY_PERFORMANCE_SQL),
+    "upload_delay_profile": (jobs.upload_delay_profile, quality.UPLOAD_DELAY_PROFILE_SQL),
 }
 
 
