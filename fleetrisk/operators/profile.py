@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
+import numpy as np
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,30 +19,107 @@ PROFILED_COLUMNS = [
 ]
 
 
+def exact_quantiles(long: DataFrame, probs: list[float], max_candidates: int = 100_000,
+                    buckets: int = 4096) -> DataFrame:
+    """Exact quantiles (linear interpolation between order statistics) per column_name.
+
+    Each needed order statistic is located by narrowing an interval of values:
+    one distributed pass counts values per bucket of the interval for every
+    target at once, and the bucket holding the target rank becomes the next
+    interval. Once an interval holds at most max_candidates values they are
+    fetched and the exact value is read off. Memory per task and on the driver
+    is bounded by the bucket and candidate limits, not by the number of
+    distinct values.
+    """
+    spark = long.sparkSession
+    values = long.filter(F.col("value").isNotNull())
+    stats = {r.column_name: r for r in values.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
+    ).collect()}
+    targets = {}
+    for name, r in stats.items():
+        for q in probs:
+            pos = q * (r.n - 1)
+            for rank in {math.floor(pos), math.ceil(pos)}:
+                targets[(name, rank)] = [r.lo, r.hi, 0, r.n]  # lo, hi, rank of lo, count in range
+    found = {}
+    while True:
+        open_ = {k: v for k, v in targets.items() if k not in found}
+        for k, (lo, hi, _, inside) in list(open_.items()):
+            if lo == hi:
+                found[k] = lo
+                del open_[k]
+        if not open_:
+            break
+        wide = {k: v for k, v in open_.items() if v[3] > max_candidates}
+        narrow = {k: v for k, v in open_.items() if v[3] <= max_candidates}
+        if narrow:
+            table = spark.createDataFrame(
+                [(name, rank, float(lo), float(hi)) for (name, rank), (lo, hi, _, _) in narrow.items()],
+                "column_name string, rank long, lo double, hi double")
+            picked = values.join(F.broadcast(table), "column_name").filter(
+                (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
+            ).groupBy("column_name", "rank").agg(F.sort_array(F.collect_list("value")).alias("v"))
+            for r in picked.collect():
+                lo, hi, below, _ = narrow[(r.column_name, r.rank)]
+                found[(r.column_name, r.rank)] = r.v[r.rank - below]
+        if not wide:
+            break
+        table = spark.createDataFrame(
+            [(name, rank, float(lo), float(hi)) for (name, rank), (lo, hi, _, _) in wide.items()],
+            "column_name string, rank long, lo double, hi double")
+        width = (F.col("hi") - F.col("lo")) / buckets
+        bucket = F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(buckets - 1))
+        counts = values.join(F.broadcast(table), "column_name").filter(
+            (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
+        ).groupBy("column_name", "rank", bucket.cast("long").alias("b")).agg(
+            F.count(F.lit(1)).alias("c"))
+        per_target = {}
+        for r in counts.collect():
+            per_target.setdefault((r.column_name, r.rank), []).append((r.b, r.c))
+        for key, (lo, hi, below, _) in wide.items():
+            step = (hi - lo) / buckets
+            running = below
+            for b, c in sorted(per_target[key]):
+                if running + c > key[1]:
+                    new_lo = lo + b * step
+                    new_hi = hi if b == buckets - 1 else np.nextafter(lo + (b + 1) * step, -np.inf)
+                    targets[key] = [new_lo, max(new_lo, new_hi), running, c]
+                    break
+                running += c
+    rows = []
+    for name, r in stats.items():
+        for q in probs:
+            pos = q * (r.n - 1)
+            lo_v, hi_v = found[(name, math.floor(pos))], found[(name, math.ceil(pos))]
+            rows.append((name, float(q), float(lo_v + (hi_v - lo_v) * (pos - math.floor(pos)))))
+    return spark.createDataFrame(rows, "column_name string, q double, value double")
+
+
 def numeric_profile(facts: DataFrame, columns: list[str] = PROFILED_COLUMNS) -> DataFrame:
     """count, mean, sample sd, min, exact quartiles (linear interpolation) and max per column.
 
-    The columns are unpivoted into (column_name, value) so one grouped aggregation
-    profiles all of them in a single pass.
+    The columns are unpivoted into (column_name, value), so one grouped
+    aggregation profiles all of them in a single pass; the quartiles come from
+    the bounded-memory exact selection above.
     """
     long = facts.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         ids=[], values=columns, variableColumnName="column_name", valueColumnName="value"
-    )
-    q = F.percentile("value", [0.25, 0.5, 0.75])
+    ).checkpoint()
     stats = long.groupBy("column_name").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("_q"),
         F.max("value").alias("max"),
     )
-    return stats.select(
+    q = exact_quantiles(long, [0.25, 0.5, 0.75]).groupBy("column_name").pivot(
+        "q", [0.25, 0.5, 0.75]).agg(F.first("value"))
+    q = q.toDF("column_name", "p25", "p50", "p75")
+    return stats.join(q, "column_name", "left").select(
         "column_name", "count", "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
-        "max",
+        "min", "p25", "p50", "p75", "max",
     )
 
 

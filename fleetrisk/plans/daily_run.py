@@ -22,9 +22,7 @@ from fleetrisk.operators.quality import day_has_trips, landing_date
 from fleetrisk.operators.staging import clean_rows
 from fleetrisk.plans import exports, ingest, warehouse
 from fleetrisk.plans.storage import append_new_keys, read_or_none, row_counts
-from fleetrisk.sources.schemas import ALERTS, FACT_SAFETY_REGRESSIONS, column_names
-
-ALERT_COLUMNS = column_names(ALERTS)
+from fleetrisk.sources.schemas import ALERTS, FACT_SAFETY_REGRESSIONS
 
 
 def to_alert_rows(df: DataFrame) -> DataFrame:
@@ -143,9 +141,8 @@ def daily_safety_run(spark: SparkSession, landed: dict[str, DataFrame],
                                                    existing)
     append_new_keys(spark, episodes, episodes_path, ["vehicle_id", "regression_start_timestamp"])
 
-    staging_for_quality = {k: v for k, v in staging.items()}
-    threshold = regressions.threshold_alerts(facts, lookups["upload_manifests"],
-                                             staging_for_quality, lookups["metric_targets"])
+    threshold = regressions.threshold_alerts(facts, lookups["upload_manifests"], staging,
+                                             lookups["metric_targets"])
     threshold = threshold.filter(F.col("date_key") == F.lit(run_date))
     spikes = regressions.rare_event_spike_alerts(facts).filter(F.col("date_key") == F.lit(run_date))
     results["alerts"] = results["alerts"].unionByName(

@@ -6,7 +6,6 @@ All rows below are made up for the tests.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetrisk.operators import dimensions, facts, metrics, regressions
 from fleetrisk.sources.schemas import STAGING_EVENTS, STAGING_MODE_TRANSITIONS, STAGING_TRIPS
