@@ -84,3 +84,19 @@ def test_jsonl_round_trip(spark):
         assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
     line = spark.read.text(os.path.join(out, "trips")).first().value
     assert '"raw_data":null' in line or '"raw_data":' in line
+
+
+def test_daily_run_rerun_changes_nothing(spark):
+    from fleetrisk.plans import daily_run
+
+    t = Telemetry(spark, sf_dir("sf0.001"))
+    lookups = {name: t.table(name) for name in ("vehicle_updates", "upload_manifests",
+                                                "metric_targets", "regression_windows")}
+    root = tempfile.mkdtemp(prefix="daily-")
+    day = dt.date(2025, 6, 1)
+    first = {r.table_name: r.row_count
+             for r in daily_run.daily_safety_run(spark, t.staging(), lookups, root, day).collect()}
+    again = {r.table_name: r.row_count
+             for r in daily_run.daily_safety_run(spark, t.staging(), lookups, root, day).collect()}
+    assert first == again
+    assert first["fact_trip_safety"] > 0 and first["model_changepoint_outputs"] > 0

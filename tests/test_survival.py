@@ -66,3 +66,26 @@ def test_diagnostics_on_independent_and_stuck_chains():
     assert good["r_hat"] < 1.01 and good["ess_bulk"] > 2000
     stuck = diagnostics.summarise_draws("y", rng.normal(size=(4, 1000)) + np.arange(4)[:, None])
     assert stuck["r_hat"] > 1.05
+
+
+def test_finer_grid_agrees_within_a_twentieth_sd(spark, monkeypatch):
+    cohort, _ = _cohort(spark, n_vehicles=12, rows_per=40, seed=8)
+    base = survival.fit_survival_posterior(cohort)
+    base_pop = survival.population_summary(base)["params"]
+    base_lam = {r.vehicle_id: r for r in survival.vehicle_summaries(base).collect()}
+    monkeypatch.setattr(survival, "ALPHA_POINTS", 64)
+    monkeypatch.setattr(survival, "MU_POINTS", 48)
+    monkeypatch.setattr(survival, "SIGMA_POINTS", 48)
+    monkeypatch.setattr(survival, "LAMBDA_BINS", 1000)
+    monkeypatch.setattr(survival, "FINE_LAMBDA_BINS", 1400)
+    fine = survival.fit_survival_posterior(cohort)
+    fine_pop = survival.population_summary(fine)["params"]
+    for k in ("alpha", "mu"):
+        sd = fine_pop[k]["sd"]
+        for stat in ("mean", "q025", "q975"):
+            assert abs(base_pop[k][stat] - fine_pop[k][stat]) < 0.05 * sd, (k, stat)
+        assert base_pop[k]["sd"] == pytest.approx(sd, rel=0.05)
+    for r in survival.vehicle_summaries(fine).collect():
+        b = base_lam[r.vehicle_id]
+        assert abs(b.lambda_mean - r.lambda_mean) < 0.05 * r.lambda_sd
+        assert b.lambda_sd == pytest.approx(r.lambda_sd, rel=0.05)
