@@ -7,7 +7,7 @@ from functools import reduce
 
 import numpy as np
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.operators.facts import FACT_CTES
@@ -55,14 +55,16 @@ def exact_quantiles(long: DataFrame, probs: list[float], max_candidates: int = 1
         narrow = {k: v for k, v in open_.items() if v[3] <= max_candidates}
         if narrow:
             table = spark.createDataFrame(
-                [(name, rank, float(lo), float(hi)) for (name, rank), (lo, hi, _, _) in narrow.items()],
-                "column_name string, rank long, lo double, hi double")
+                [(name, rank, float(lo), float(hi), int(below))
+                 for (name, rank), (lo, hi, below, _) in narrow.items()],
+                "column_name string, rank long, lo double, hi double, below long")
+            order = Window.partitionBy("column_name", "rank").orderBy("value")
             picked = values.join(F.broadcast(table), "column_name").filter(
                 (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-            ).groupBy("column_name", "rank").agg(F.sort_array(F.collect_list("value")).alias("v"))
+            ).withColumn("_pos", F.row_number().over(order) - 1 + F.col("below")).filter(
+                F.col("_pos") == F.col("rank")).select("column_name", "rank", "value")
             for r in picked.collect():
-                lo, hi, below, _ = narrow[(r.column_name, r.rank)]
-                found[(r.column_name, r.rank)] = r.v[r.rank - below]
+                found[(r.column_name, r.rank)] = r.value
         if not wide:
             break
         table = spark.createDataFrame(
@@ -105,7 +107,7 @@ def numeric_profile(facts: DataFrame, columns: list[str] = PROFILED_COLUMNS) ->
     """
     long = facts.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         ids=[], values=columns, variableColumnName="column_name", valueColumnName="value"
-    ).checkpoint()
+    ).cache()
     stats = long.groupBy("column_name").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
