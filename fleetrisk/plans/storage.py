@@ -62,3 +62,23 @@ def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
         parts.append(count.select(F.lit(name).alias("table_name"),
                                   F.col("n").cast("long").alias("row_count")))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def ensure_tables(spark: SparkSession, root: str, tables: dict[str, str],
+                  partitions: dict[str, list[str]] | None = None) -> list[str]:
+    """Create each table (name -> DDL schema) as an empty Parquet folder if it is absent.
+
+    Returns the names of the tables that were created.
+    """
+    created = []
+    for name, ddl in tables.items():
+        path = f"{root}/{name}"
+        if read_or_none(spark, path) is not None:
+            continue
+        writer = spark.createDataFrame([], ddl).write.mode("errorifexists")
+        parts = (partitions or {}).get(name)
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(path)
+        created.append(name)
+    return created

@@ -100,3 +100,31 @@ def test_daily_run_rerun_changes_nothing(spark):
              for r in daily_run.daily_safety_run(spark, t.staging(), lookups, root, day).collect()}
     assert first == again
     assert first["fact_trip_safety"] > 0 and first["model_changepoint_outputs"] > 0
+
+
+def test_landing_folder_reads_exported_jsonl(spark):
+    from fleetrisk.sources.landing import read_landing_folder
+
+    t = Telemetry(spark, sf_dir("sf0.001"))
+    out = tempfile.mkdtemp(prefix="landing-")
+    exports.export_staging_jsonl(spark, t.staging(), out).collect()
+    # the exporter writes part files; give them the upload extension the reader expects
+    for kind in ("trips", "events", "transitions"):
+        folder = os.path.join(out, kind)
+        for name in os.listdir(folder):
+            if name.startswith("part-"):
+                os.rename(os.path.join(folder, name), os.path.join(folder, name + ".jsonl"))
+    landed = read_landing_folder(spark, out)
+    for table, df in landed.items():
+        clean = clean_rows(t.staging()[table], table)
+        assert df.exceptAll(clean).count() == 0 and clean.exceptAll(df).count() == 0
+
+
+def test_ensure_tables_creates_once(spark):
+    from fleetrisk.plans.storage import ensure_tables
+    from fleetrisk.sources.schemas import RESULT_TABLES
+
+    root = tempfile.mkdtemp(prefix="tables-")
+    assert sorted(ensure_tables(spark, root, RESULT_TABLES)) == sorted(RESULT_TABLES)
+    assert ensure_tables(spark, root, RESULT_TABLES) == []
+    assert spark.read.parquet(os.path.join(root, "alerts")).columns[0] == "alert_id"
