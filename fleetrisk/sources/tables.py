@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetrisk.sources import schemas
@@ -24,20 +25,23 @@ DEFAULT_RUN_TIMESTAMP = dt.datetime(2025, 6, 2, 0, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_CUTOFF = dt.datetime(2025, 4, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    base = os.path.join(data_dir, name)
-    if os.path.exists(base + ".parquet") or not os.path.exists(base):
-        return base + ".parquet"
-    return base
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder (`name.parquet` file or folder) with its fixed schema."""
+    """Read one table of a data folder with its fixed schema.
+
+    A table is `<name>.parquet` (a file or a folder) or a folder `<name>`; the
+    first that exists is used, on any file system Spark can read.
+    """
     ddl = schemas.SOURCE_TABLES.get(name) or schemas.RESULT_TABLES.get(name)
     reader = spark.read
     if ddl is not None:
         reader = reader.schema(ddl)
-    return reader.parquet(table_path(data_dir, name))
+    base = os.path.join(data_dir, name)
+    try:
+        df = reader.parquet(base + ".parquet")
+        df.inputFiles()
+        return df
+    except AnalysisException:
+        return reader.parquet(base)
 
 
 def scratch_root(spark: SparkSession) -> str:
