@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.functions.columns import ratio_or_zero, run_id, safe_ratio, ts_literal
+from fleetrisk.sources.tables import scratch_root
 
 FEATURES = [
     "trip_duration_seconds", "total_events", "critical_events", "safety_interventions",
@@ -317,6 +318,7 @@ def first_detection_delay(scored: DataFrame) -> DataFrame:
 def compare_sampling_methods(features: DataFrame, seed: int = SEED,
                              methods: list[str] = METHODS) -> DataFrame:
     """One detector per sampling method on one shared split; metrics per method."""
+    scratch_root(features.sparkSession)
     split = stratified_split(features, seed=seed).checkpoint()
     train = split.filter(F.col("split") == "train").drop("split")
     train_rows = train.count()

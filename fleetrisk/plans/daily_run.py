@@ -23,6 +23,7 @@ from fleetrisk.operators.staging import clean_rows
 from fleetrisk.plans import exports, ingest, warehouse
 from fleetrisk.plans.storage import append_new_keys, read_or_none, row_counts
 from fleetrisk.sources.schemas import ALERTS, FACT_SAFETY_REGRESSIONS
+from fleetrisk.sources.tables import scratch_root
 
 
 def to_alert_rows(df: DataFrame) -> DataFrame:
@@ -66,6 +67,7 @@ def spike_alert_rows(spikes: DataFrame, run_timestamp: dt.datetime) -> DataFrame
 def model_results(facts: DataFrame, as_of: dt.date, run_timestamp: dt.datetime
                   ) -> dict[str, DataFrame]:
     """The run's change-point, survival and sampling results and regression alerts."""
+    scratch_root(facts.sparkSession)
     series = changepoint.changepoint_series(changepoint.daily_hazard_series(facts, as_of))
     detected = changepoint.changepoint_detect_with_checks(series).checkpoint()
     cp_out = changepoint.changepoint_outputs(detected, run_timestamp)

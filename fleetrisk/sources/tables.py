@@ -70,6 +70,7 @@ class Telemetry:
 
     def __init__(self, spark: SparkSession, data_dir: str,
                  run_timestamp: dt.datetime = DEFAULT_RUN_TIMESTAMP):
+        scratch_root(spark)  # jobs built on these tables may checkpoint
         self.spark = spark
         self.data_dir = data_dir
         self.run_timestamp = run_timestamp
