@@ -7,6 +7,7 @@ from fleetrisk.operators import sampling
 
 
 def _features(spark, n=1000, rare=10):
+    # Made-up trip ids and labels for the tests.
     rows = [(f"T{i:05d}", 1 if i < rare else 0) for i in range(n)]
     return spark.createDataFrame(rows, "trip_id string, label long")
 

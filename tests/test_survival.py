@@ -18,6 +18,7 @@ def test_hazard_and_mean_time_formulas():
 
 
 def _cohort(spark, n_vehicles=30, rows_per=60, shape=1.5, scale=120.0, seed=3):
+    # Simulated Weibull cohort with random censoring, made up for the tests.
     rng = np.random.default_rng(seed)
     rows = []
     for v in range(n_vehicles):
