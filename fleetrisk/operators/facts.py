@@ -130,7 +130,19 @@ def fact_events(clean_trips: DataFrame, clean_events: DataFrame, run_timestamp:
     ts_us = F.unix_micros("event_timestamp")
     keyed = events.join(F.broadcast(bounds), "trip_id", "left").withColumn(
         "_piece", F.coalesce(F.size(F.filter("_bounds", lambda b: b <= ts_us)), F.lit(0)))
-    piece_stats = keyed.filter(F.col("_bounds").isNotNull()).groupBy("trip_id", "_piece").agg(
+
+    # Ordinary trips: one window partition per trip, reusing the join's partitioning.
+    whole = Window.partitionBy("trip_id").orderBy("event_timestamp", "event_id")
+    ordinary = keyed.filter(F.col("_bounds").isNull()).select(
+        "*",
+        F.coalesce(F.lag("event_timestamp").over(whole), F.col("_trip_start")).alias("_prev"),
+        (F.row_number().over(whole) - 1).alias("_pos"),
+    )
+
+    # Hot trips: repartitioned by (trip, piece) so their pieces sort in separate tasks; each
+    # piece is shifted by the sizes of earlier pieces and starts from the previous piece's end.
+    hot = keyed.filter(F.col("_bounds").isNotNull()).repartition("trip_id", "_piece")
+    piece_stats = hot.groupBy("trip_id", "_piece").agg(
         F.count(F.lit(1)).alias("_size"), F.max("event_timestamp").alias("_last"))
     along = Window.partitionBy("trip_id").orderBy("_piece")
     offsets = piece_stats.select(
@@ -139,10 +151,14 @@ def fact_events(clean_trips: DataFrame, clean_events: DataFrame, run_timestamp:
                    F.lit(0)).alias("_offset"),
         F.lag("_last").over(along).alias("_before"),
     )
-    w = Window.partitionBy("trip_id", "_piece").orderBy("event_timestamp", "event_id")
-    previous = F.coalesce(F.lag("event_timestamp").over(w), F.col("_before"), F.col("_trip_start"))
-    position = F.row_number().over(w) - 1 + F.coalesce(F.col("_offset"), F.lit(0))
-    return keyed.join(F.broadcast(offsets), ["trip_id", "_piece"], "left").select(
+    local = Window.partitionBy("trip_id", "_piece").orderBy("event_timestamp", "event_id")
+    split = hot.join(F.broadcast(offsets), ["trip_id", "_piece"], "left").select(
+        *keyed.columns,
+        F.coalesce(F.lag("event_timestamp").over(local), F.col("_before"),
+                   F.col("_trip_start")).alias("_prev"),
+        (F.row_number().over(local) - 1 + F.coalesce(F.col("_offset"), F.lit(0))).alias("_pos"),
+    )
+    return ordinary.unionByName(split).select(
         "event_id", "trip_id", "vehicle_id", "driver_id",
         utc_date("event_timestamp").alias("date_key"),
         "event_timestamp",
@@ -151,9 +167,9 @@ def fact_events(clean_trips: DataFrame, clean_events: DataFrame, run_timestamp:
         rare_flag().alias("is_rare_event"),
         whole_seconds_between("_trip_start", "event_timestamp").cast("double")
         .alias("time_since_trip_start_seconds"),
-        whole_seconds_between(previous, "event_timestamp").cast("double")
+        whole_seconds_between("_prev", "event_timestamp").cast("double")
         .alias("time_since_last_event_seconds"),
-        position.cast("long").alias("events_in_trip_before"),
+        F.col("_pos").cast("long").alias("events_in_trip_before"),
         ts_literal(run_timestamp).alias("load_timestamp"),
     )
 
