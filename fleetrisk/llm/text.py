@@ -19,6 +19,9 @@ SLICE_BYTES = 2 << 20
 SPACES = np.zeros(256, bool)
 SPACES[[32, *range(9, 14)]] = True
 NOT_SPACES = ~SPACES
+# Letters in lower case, digits, and all characters beyond ASCII.
+WORD_BYTES = np.zeros(256, bool)
+WORD_BYTES[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
