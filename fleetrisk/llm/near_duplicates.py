@@ -9,10 +9,11 @@ computed, and every pair of one hash from each collection is a band: `SIDE * SID
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetrisk.llm import text
@@ -51,50 +52,66 @@ def _set_hash(values: np.ndarray) -> int | None:
     return int(text.mix(total).view(np.int64)[0])
 
 
-def _similar(threshold: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            # one side's length bounds the other's: candidates have similar sizes
-            for batch, data, bounds in text.slices(iter([whole]), "text_a"):
-                left = text.shingle_sets(data, bounds)
-                right = text.shingle_sets(*text.text_bytes(batch["text_b"]))
-                linked = np.zeros(len(left), bool)
-                classes = zip(batch["a"].to_pylist(), batch["b"].to_pylist())
-                for i, (x, y, (a, b)) in enumerate(zip(left, right, classes)):
-                    if _set_hash(x) == a and _set_hash(y) == b:
-                        both = len(np.intersect1d(x, y, assume_unique=True))
-                        linked[i] = 100 * both >= threshold * (len(x) + len(y) - both)
-                yield batch.select(["a", "b"]).filter(pa.array(linked))
-    return compare
-
-
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
-    """Pairs (a, b) of classes whose full sets are similar enough."""
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sizes of both sets and of their intersection, and the elements that only b has."""
+    for whole in batches:
+        for batch, data, bounds in text.slices(iter([whole]), "text_a"):
+            left = text.shingle_sets(data, bounds)
+            right = text.shingle_sets(*text.text_bytes(batch["text_b"]))
+            classes = zip(batch["a"].to_pylist(), batch["b"].to_pylist())
+            found = []
+            for x, y, (a, b) in zip(left, right, classes):
+                if _set_hash(x) == a and _set_hash(y) == b:
+                    only = y[~np.isin(y, x, assume_unique=True)]
+                    found.append((a, b, len(x), len(y), len(y) - len(only), only.view(np.int64)))
+            types = [pa.int64()] * 5 + [pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*found) if found else [()] * 6, types)],
+                ["a", "b", "size_a", "size_b", "shared", "only_b"])
+
+
+def _compared(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare the full sets of pairs (a, b) of classes."""
     ids = classes.select("class_hash", "doc_id")
     for side in ("a", "b"):
         pairs = (pairs.join(ids.withColumnRenamed("class_hash", side), side)
                  .join(texts, "doc_id").drop("doc_id").withColumnRenamed("text", f"text_{side}"))
-    return pairs.mapInArrow(_similar(threshold), "a long, b long")
+    return pairs.mapInArrow(
+        _compare, "a long, b long, size_a long, size_b long, shared long, only_b array<long>")
 
 
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, data, bounds in text.slices(batches):
-        for own, values in zip(batch["class_hash"].to_pylist(), text.shingle_sets(data, bounds)):
-            if _set_hash(values) == own:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(values), own)), pa.array(values.view(np.int64))],
-                    ["class_hash", "element"])
+def _alike(shared: Column, size_a: Column, size_b: Column, threshold: int) -> Column:
+    return 100 * shared >= threshold * (size_a + size_b - shared)
+
 
+def _pairs_around_centres(compared: DataFrame, components: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (a, b) in different components that may be similar, among texts compared with one centre.
 
-def _shared_elements(classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """How many elements of each class's set occur in another of the given classes."""
-    alone = (classes.join(texts, "doc_id").select("class_hash", "text")
-             .mapInArrow(_elements, "class_hash long, element long")
-             .groupBy("element").agg(F.count(F.lit(1)).alias("sets"),
-                                     F.min("class_hash").alias("class_hash"))
-             .filter("sets = 1").groupBy("class_hash").agg(F.count(F.lit(1)).alias("alone")))
-    return classes.join(alone, "class_hash", "left").select(
-        "class_hash", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared"))
+    Two texts share at most what both share with the centre, plus what they share outside it. The
+    latter is counted exactly, over elements that the centre lacks. So the copies of one original, which
+    agree in little outside it, are not paired.
+    """
+    around = (compared.select(F.col("a").alias("centre"), "b", F.col("size_b").alias("size"), "shared", "only_b")
+              .join(components.select(F.col("node").alias("b"), "component"), "b", "left")
+              .withColumn("component", F.coalesce("component", "b")))
+    columns = ["b", "size", "shared", "component"]
+
+    def met(rows: DataFrame, *keys: str) -> DataFrame:
+        x, y = (rows.select(*keys, *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in (1, 2))
+        same = reduce(lambda p, q: p & q, (x[k] == y[k] for k in keys))
+        apart = ((F.col("b_1") < F.col("b_2")) & (F.col("component_1") != F.col("component_2"))
+                 & (100 * F.least("size_1", "size_2") >= threshold * F.greatest("size_1", "size_2")))
+        inside = F.least("shared_1", "shared_2")
+        if len(keys) == 1:
+            return x.join(y, same & apart & _alike(inside, F.col("size_1"), F.col("size_2"), threshold))
+        counted = x.join(y, same & apart).groupBy(x["centre"], "b_1", "b_2").agg(
+            F.count(F.lit(1)).alias("outside"), F.first(inside).alias("inside"),
+            F.first("size_1").alias("size_1"), F.first("size_2").alias("size_2"))
+        return counted.filter(_alike(F.col("inside") + F.col("outside"), F.col("size_1"), F.col("size_2"), threshold))
+
+    outside = around.select("centre", *columns, F.explode("only_b").alias("element"))
+    pairs = met(outside, "centre", "element").select("b_1", "b_2").union(met(around, "centre").select("b_1", "b_2"))
+    return pairs.toDF("a", "b").distinct()
 
 
 def near_duplicates(documents: DataFrame, threshold: int = 75) -> DataFrame:
@@ -110,9 +127,9 @@ def near_duplicates(documents: DataFrame, threshold: int = 75) -> DataFrame:
 
     Texts with equal sets are handled as one, so copies never meet each other. In each band the
     texts are first compared with the one that has most company in all its bands, the likely
-    original. Texts of a band that are still in different components are then paired, unless the
-    elements that they share with any other text are too few for a link. So no link between
-    components is lost, and a large group does not produce all its pairs.
+    original. Texts compared with the same one that are still in different components are then
+    compared with each other, where what they share can suffice. So no link between components
+    is lost, and a large group does not produce all its pairs.
     """
     scratch_root(documents.sparkSession)
     texts = documents.select("doc_id", "text")
@@ -139,26 +156,14 @@ def near_duplicates(documents: DataFrame, threshold: int = 75) -> DataFrame:
 
     stars = members.filter("class_hash <> centre").select(
         F.col("centre").alias("a"), F.col("class_hash").alias("b")).distinct()
-    components = connected_components(_confirmed(stars, classes, texts, threshold))
-
-    placed = members.join(components.withColumnRenamed("node", "class_hash"), "class_hash", "left"
-                          ).withColumn("component", F.coalesce("component", "class_hash"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")
-                                       ).filter("low < high").select("band")
-    apart = placed.filter("class_hash <> centre").join(mixed, "band").checkpoint()
-    sizes = _shared_elements(classes.join(apart, "class_hash", "left_semi"), texts)
-    apart = apart.join(sizes, "class_hash")
-    left, right = (apart.select("band", *(F.col(c).alias(f"{c}_{side}") for c in (
-        "class_hash", "component", "n_shingles", "shared"))) for side in ("a", "b"))
-    most = F.least("shared_a", "shared_b")
-    rest = left.join(right, (left["band"] == right["band"])
-                     & (F.col("class_hash_a") < F.col("class_hash_b"))
-                     & (F.col("component_a") != F.col("component_b"))
-                     & (100 * most >= threshold * (F.col("n_shingles_a") + F.col("n_shingles_b") - most)))
-    rest = rest.select(F.col("class_hash_a").alias("a"), F.col("class_hash_b").alias("b")).distinct()
-    more = _confirmed(rest, classes, texts, threshold)
+    compared = _compared(stars, classes, texts).checkpoint()
+    alike = _alike(F.col("shared"), F.col("size_a"), F.col("size_b"), threshold)
+    components = connected_components(compared.filter(alike))
+
+    rest = _pairs_around_centres(compared, components, threshold)
+    more = _compared(rest, classes, texts).filter(alike).select("a", "b")
     components = connected_components(
-        more.union(components.select("node", "component"))).withColumnRenamed("node", "class_hash")
+        more.union(components.select("node", "component").toDF("a", "b"))).withColumnRenamed("node", "class_hash")
 
     named = classes.select("class_hash", "doc_id").join(components, "class_hash", "left").select(
         "class_hash", "doc_id", F.coalesce("component", "class_hash").alias("component"))
