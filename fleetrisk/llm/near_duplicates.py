@@ -9,7 +9,7 @@ computed, and every pair of one hash from each collection is a band: `SIDE * SID
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from fleetrisk.sources.tables import scratch_root
 # Short hashes in each of the two collections, of two minhashes each. A pair at similarity 0.75
 # shares no band with probability 0.0006, at 0.8 with 0.00007.
 SIDE = 10
+# An element that more texts around a centre share counts to the group's core.
+COMMON = 20
 _FACTORS = text.mix(np.arange(1, 4 * SIDE + 1, dtype=np.uint64) * np.uint64(text.BASE)) | np.uint64(1)
 
 
@@ -84,33 +86,58 @@ def _alike(shared: Column, size_a: Column, size_b: Column, threshold: int) -> Co
     return 100 * shared >= threshold * (size_a + size_b - shared)
 
 
-def _pairs_around_centres(compared: DataFrame, components: DataFrame, threshold: int) -> DataFrame:
-    """Pairs (a, b) in different components that may be similar, among texts compared with one centre.
+def _around_centres(compared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts compared with one centre: how much of the group's core each has, and its other elements.
 
-    Two texts share at most what both share with the centre, plus what they share outside it. The
-    latter is counted exactly, over elements that the centre lacks. So the copies of one original, which
-    agree in little outside it, are not paired.
+    The core holds the centre's elements and those that more than `COMMON` other texts of the group share.
     """
-    around = (compared.select(F.col("a").alias("centre"), "b", F.col("size_b").alias("size"), "shared", "only_b")
-              .join(components.select(F.col("node").alias("b"), "component"), "b", "left")
-              .withColumn("component", F.coalesce("component", "b")))
-    columns = ["b", "size", "shared", "component"]
+    around = compared.select(F.col("a").alias("centre"), "b", F.col("size_b").alias("size"), "shared", "only_b")
+    other = around.select("centre", "b", F.explode("only_b").alias("element"))
+    common = other.groupBy("centre", "element").agg(F.count(F.lit(1)).alias("texts")).filter(F.col("texts") > COMMON)
+    other = other.join(common, ["centre", "element"], "left").checkpoint()
+    extra = other.filter("texts is not null").groupBy("centre", "b").agg(F.count(F.lit(1)).alias("extra"))
+    around = around.join(extra, ["centre", "b"], "left").select(
+        "centre", "b", "size", (F.col("shared") + F.coalesce("extra", F.lit(0))).alias("core"))
+    return around.checkpoint(), other.filter("texts is null").drop("texts")
+
+
+def _placed(around: DataFrame, components: DataFrame) -> DataFrame:
+    return around.join(components.select(F.col("node").alias("b"), "component"), "b", "left").withColumn(
+        "component", F.coalesce("component", "b"))
+
+
+def _with_most_typical(around: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs of each group's most typical text with the texts of other components."""
+    placed = _placed(around, components)
+    typical = placed.groupBy("centre").agg(F.max(F.struct("core", "b", "component")).alias("typical"))
+    return (placed.join(typical, "centre").filter("component <> typical.component")
+            .select(F.col("typical.b").alias("a"), "b").distinct())
+
+
+def _remaining_pairs(around: DataFrame, other: DataFrame, components: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (a, b) in different components that may be similar, among texts around one centre.
+
+    Two texts share at most as much of the core as each has of it, and outside it only elements that
+    few texts have. So the copies of one original are not all paired.
+    """
+    columns = ["b", "size", "core", "component"]
+    placed = _placed(around, components)
 
     def met(rows: DataFrame, *keys: str) -> DataFrame:
         x, y = (rows.select(*keys, *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in (1, 2))
         same = reduce(lambda p, q: p & q, (x[k] == y[k] for k in keys))
         apart = ((F.col("b_1") < F.col("b_2")) & (F.col("component_1") != F.col("component_2"))
                  & (100 * F.least("size_1", "size_2") >= threshold * F.greatest("size_1", "size_2")))
-        inside = F.least("shared_1", "shared_2")
+        core = F.least("core_1", "core_2")
         if len(keys) == 1:
-            return x.join(y, same & apart & _alike(inside, F.col("size_1"), F.col("size_2"), threshold))
+            return x.join(y, same & apart & _alike(core, F.col("size_1"), F.col("size_2"), threshold))
         counted = x.join(y, same & apart).groupBy(x["centre"], "b_1", "b_2").agg(
-            F.count(F.lit(1)).alias("outside"), F.first(inside).alias("inside"),
+            F.count(F.lit(1)).alias("outside"), F.first(core).alias("core"),
             F.first("size_1").alias("size_1"), F.first("size_2").alias("size_2"))
-        return counted.filter(_alike(F.col("inside") + F.col("outside"), F.col("size_1"), F.col("size_2"), threshold))
+        return counted.filter(_alike(F.col("core") + F.col("outside"), F.col("size_1"), F.col("size_2"), threshold))
 
-    outside = around.select("centre", *columns, F.explode("only_b").alias("element"))
-    pairs = met(outside, "centre", "element").select("b_1", "b_2").union(met(around, "centre").select("b_1", "b_2"))
+    outside = other.join(placed, ["centre", "b"])
+    pairs = met(outside, "centre", "element").select("b_1", "b_2").union(met(placed, "centre").select("b_1", "b_2"))
     return pairs.toDF("a", "b").distinct()
 
 
@@ -127,9 +154,9 @@ def near_duplicates(documents: DataFrame, threshold: int = 75) -> DataFrame:
 
     Texts with equal sets are handled as one, so copies never meet each other. In each band the
     texts are first compared with the one that has most company in all its bands, the likely
-    original. Texts compared with the same one that are still in different components are then
-    compared with each other, where what they share can suffice. So no link between components
-    is lost, and a large group does not produce all its pairs.
+    original, then with the most typical text of those around it. Texts that are still in different
+    components are compared with each other, where what they share can suffice. So no link between
+    components is lost, and a large group does not produce all its pairs.
     """
     scratch_root(documents.sparkSession)
     texts = documents.select("doc_id", "text")
@@ -160,10 +187,11 @@ def near_duplicates(documents: DataFrame, threshold: int = 75) -> DataFrame:
     alike = _alike(F.col("shared"), F.col("size_a"), F.col("size_b"), threshold)
     components = connected_components(compared.filter(alike))
 
-    rest = _pairs_around_centres(compared, components, threshold)
-    more = _compared(rest, classes, texts).filter(alike).select("a", "b")
-    components = connected_components(
-        more.union(components.select("node", "component").toDF("a", "b"))).withColumnRenamed("node", "class_hash")
+    around, other = _around_centres(compared)
+    for pairs in (_with_most_typical, partial(_remaining_pairs, other=other, threshold=threshold)):
+        more = _compared(pairs(around, components=components), classes, texts).filter(alike).select("a", "b")
+        components = connected_components(more.union(components.select("node", "component").toDF("a", "b")))
+    components = components.withColumnRenamed("node", "class_hash")
 
     named = classes.select("class_hash", "doc_id").join(components, "class_hash", "left").select(
         "class_hash", "doc_id", F.coalesce("component", "class_hash").alias("component"))
