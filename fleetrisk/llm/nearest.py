@@ -58,7 +58,8 @@ class ProjectionTree:
     def search(self, query: np.ndarray, own: int, k: int) -> list[tuple[float, int]]:
         """The k nearest vectors but `own`: (distance, id), nearest first, ties to smaller ids."""
         low = query @ self.matrix
-        gap = np.maximum(np.maximum(self.least - low, low - self.most), 0)
+        rounding = 1e-9 * (1 + np.abs(low))  # so that copies of the query are at distance 0
+        gap = np.maximum(np.maximum(self.least - low, low - self.most) - rounding, 0)
         bound = np.square(gap).sum(axis=1)
         order = np.argsort(bound)
         ids, distances, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 4

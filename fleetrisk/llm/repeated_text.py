@@ -202,6 +202,9 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def work(table: pa.Table) -> Iterator[pa.RecordBatch]:
         rows = table.combine_chunks()
+        new = np.ones(len(rows), bool)  # rows of a repeated document stand at the same place
+        new[1:] = np.any([np.diff(rows[c].to_numpy()) != 0 for c in ("anchor", "doc_id", "version", "start")], axis=0)
+        rows = rows.filter(pa.array(new))
         found = _repeats(rows["anchor"].to_numpy(), rows["bytes"].combine_chunks())
         edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         row, first = np.nonzero(edge == 1)
