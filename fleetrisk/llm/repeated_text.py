@@ -58,24 +58,24 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["anchor", "doc_id", "version", "start", "many"])
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of all strings that have each repeated anchor."""
+def _surroundings(batches: Iterator[pa.RecordBatch], frequent: bool = False) -> Iterator[pa.RecordBatch]:
+    """The bytes of all strings that have each repeated anchor, for frequent anchors or the others."""
     for batch, data, bounds in text.slices(batches):
         whole = data.tobytes()
         places = batch["places"]
         flat = places.flatten()
         row = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy(zero_copy_only=False))
+        chosen = (flat.field("occurrences").to_numpy() > GROUP_LIMIT) == frequent
+        flat, row = flat.filter(pa.array(chosen)), row[chosen]
         begins = bounds[row] + flat.field("start").to_numpy()
         ends = begins + flat.field("many").to_numpy() + (LENGTH - 1)
         for first in range(0, len(row), GROUP_LIMIT):
             part = slice(first, first + GROUP_LIMIT)
             yield pa.RecordBatch.from_arrays([
-                flat.field("anchor")[part], flat.field("occurrences")[part],
-                *(batch[c].take(pa.array(row[part])) for c in ("doc_id", "version")),
+                flat.field("anchor")[part], *(batch[c].take(pa.array(row[part])) for c in ("doc_id", "version")),
                 flat.field("start")[part],
-                pa.array([whole[a:b] for a, b in zip(begins[part].tolist(), ends[part].tolist())],
-                         pa.binary()),
-            ], ["anchor", "occurrences", "doc_id", "version", "start", "bytes"])
+                pa.array([whole[a:b] for a, b in zip(begins[part].tolist(), ends[part].tolist())], pa.binary()),
+            ], ["anchor", "doc_id", "version", "start", "bytes"])
 
 
 class Suffixes:
@@ -230,7 +230,8 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    """A digest of each string that has a frequent anchor."""
+    for batch in _surroundings(batches, frequent=True):
         for first in range(0, batch.num_rows, 1000):
             part = batch.slice(first, 1000)
             contexts = part["bytes"].to_pylist()
@@ -271,6 +272,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 6, types)], names)
 
 
+def _join_by_document(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join on doc_id and version, without moving texts that are already dealt out by doc_id."""
+    found = found.withColumnsRenamed({"doc_id": "found_id", "version": "found_version"})
+    same_text = F.col("version") - F.col("found_version") == 0
+    return texts.join(found, (F.col("doc_id") == F.col("found_id")) & same_text, how).drop("found_id", "found_version")
+
+
 def remove_repeated_text(documents: DataFrame) -> DataFrame:
     """Remove each byte covered by a 100-byte string that also starts earlier.
 
@@ -279,12 +287,13 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     (doc_id, text; other columns are ignored) returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs),
     kept_sha256 and kept (the remaining bytes, which may start or end inside a character).
 
-    Null texts are empty. Texts under 100 bytes stay whole. Rows that repeat both doc_id and text
+    Rows without a doc_id are left out. Null texts are empty. Texts under 100 bytes stay whole. Rows that repeat both doc_id and text
     count as one document; other rows that repeat a doc_id are ordered by the digest of their text.
     """
     spark = documents.sparkSession
     scratch_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    documents = documents.filter("doc_id is not null")
     texts = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
              .repartition(parts, "doc_id"))
     firsts = (documents.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("md5"))
@@ -296,19 +305,15 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
 
     anchors = distinct.mapInArrow(
         _anchors, "anchor long, doc_id long, version int, start long, many int")
-    common = (anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("occurrences"))
-              .filter("occurrences > 1"))
-    places = (anchors.join(common, "anchor").groupBy("doc_id", "version")
+    places = (anchors.withColumn("occurrences", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
+              .filter("occurrences > 1").groupBy("doc_id", "version")
               .agg(F.collect_list(F.struct("anchor", "occurrences", "start", "many")).alias("places")))
-    around = distinct.join(places, ["doc_id", "version"]).mapInArrow(
-        _surroundings, "anchor long, occurrences long, doc_id long, version int, start long, bytes binary"
-    ).checkpoint()
-
-    sorted_ = (around.filter(F.col("occurrences") <= GROUP_LIMIT).repartition(parts, "anchor")
-               .sortWithinPartitions("anchor", "doc_id", "version", "start"))
-    spans = sorted_.mapInArrow(_removed, "doc_id long, version int, first long, last long")
-    strings = around.filter(F.col("occurrences") > GROUP_LIMIT).mapInArrow(
-        _digests, "digest binary, doc_id long, version int, start long")
+    placed = _join_by_document(distinct, places, "inner")
+
+    around = (placed.mapInArrow(_surroundings, "anchor long, doc_id long, version int, start long, bytes binary")
+              .repartition(parts, "anchor").sortWithinPartitions("anchor", "doc_id", "version", "start"))
+    spans = around.mapInArrow(_removed, "doc_id long, version int, first long, last long")
+    strings = placed.mapInArrow(_digests, "digest binary, doc_id long, version int, start long")
     earliest = strings.groupBy("digest").agg(F.min(F.struct("doc_id", "version", "start")).alias("low"))
     later = strings.join(earliest, "digest").filter(
         F.struct("doc_id", "version", "start") > F.col("low"))
@@ -316,7 +321,7 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
                                      (F.col("start") + LENGTH).alias("last")))
     spans = spans.groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("first", "last")).alias("spans"))
-    return (known.join(spans, ["doc_id", "version"], "left")
+    return (_join_by_document(known, spans, "left")
             .select("doc_id", "text", F.col("version").isNull().alias("copy"), "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, "
                               "kept_sha256 string, kept binary"))
