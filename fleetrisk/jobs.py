@@ -30,6 +30,7 @@ from fleetrisk.operators import (
     views,
 )
 from fleetrisk.plans import daily_run, exports, ingest, warehouse
+from fleetrisk.plans.storage import append_new_keys, stored
 from fleetrisk.sources.tables import (
     DEFAULT_AS_OF,
     DEFAULT_CUTOFF,
@@ -50,11 +51,17 @@ def _t(spark: SparkSession, data_dir: str) -> Telemetry:
 # Staging quality -----------------------------------------------------------
 
 def validate_staging_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.validate_staging_records(_t(spark, data_dir).staging())
+    """Rejected staging rows, which are also written to a quarantine table per record type."""
+    tables = _t(spark, data_dir).staging()
+    ingest.write_quarantine(tables, new_run_dir(spark, "validation"))
+    return staging.validate_staging_records(tables)
 
 
 def deduplicate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.deduplicate_staging(_t(spark, data_dir).staging())
+    """Which copy of each record was kept; the deduplicated tables are written as well."""
+    tables = _t(spark, data_dir).staging()
+    staging.write_clean_staging(tables, new_run_dir(spark, "clean-staging"))
+    return staging.deduplicate_staging(tables)
 
 
 def partition_has_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +92,13 @@ def trip_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_trip_safety(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _t(spark, data_dir).fact_trip_safety
+    """Trip facts, written by date and read back."""
+    return stored(spark, _t(spark, data_dir).fact_trip_safety, new_run_dir(spark, "fact-trip-safety"), ["date_key"])
 
 
 def fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _t(spark, data_dir).fact_events
+    """Event facts, written by date and read back."""
+    return stored(spark, _t(spark, data_dir).fact_events, new_run_dir(spark, "fact-events"), ["date_key"])
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +118,10 @@ def dim_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.vehicle_scd2_merge(read_table(spark, data_dir, "vehicle_updates"))
+    """Vehicle versions, written as a new snapshot of the dimension and read back."""
+    versions = dimensions.vehicle_scd2_merge(read_table(spark, data_dir, "vehicle_updates"))
+    return spark.read.parquet(dimensions.write_dimension_snapshot(
+        versions, new_run_dir(spark, "vehicle-versions"), DEFAULT_RUN_TIMESTAMP))
 
 
 # Views -------------------------------------------------------------------------
@@ -223,7 +235,9 @@ def changepoint_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changepoint_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changepoint.changepoint_outputs(_detected(_t(spark, data_dir)), DEFAULT_RUN_TIMESTAMP)
+    """Change-point results of one run, appended to their table and written as CSV."""
+    outputs = changepoint.changepoint_outputs(_detected(_t(spark, data_dir)), DEFAULT_RUN_TIMESTAMP)
+    return exports.record_results(spark, outputs, "model_changepoint_outputs", new_run_dir(spark, "changepoint"))
 
 
 def regression_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,16 +245,20 @@ def regression_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_safety_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression episodes, appended to their table by vehicle and start, and read back."""
     t = _t(spark, data_dir)
-    return regressions.fact_safety_regressions(_detected(t), t.fact_trip_safety,
-                                               DEFAULT_RUN_TIMESTAMP)
+    path = new_run_dir(spark, "regressions")
+    episodes = regressions.fact_safety_regressions(_detected(t), t.fact_trip_safety, DEFAULT_RUN_TIMESTAMP)
+    append_new_keys(spark, episodes, path, ["vehicle_id", "regression_start_timestamp"])
+    return spark.read.parquet(path)
 
 
 def regression_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     detected = _detected(t)
     outputs = changepoint.changepoint_outputs(detected, DEFAULT_RUN_TIMESTAMP)
-    return regressions.regression_alerts(outputs, detected, DEFAULT_RUN_TIMESTAMP)
+    alerts = regressions.regression_alerts(outputs, detected, DEFAULT_RUN_TIMESTAMP)
+    return exports.record_results(spark, alerts, "alerts", new_run_dir(spark, "alerts"))
 
 
 def mean_time_to_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,7 +373,8 @@ def sampling_results(spark: SparkSession, data_dir: str) -> DataFrame:
     comparison = sampling.compare_sampling_methods(features).checkpoint()
     improvement = sampling.improvement_vs_baseline(comparison)
     rate = sampling.train_label_rate(features)
-    return sampling.sampling_results(comparison, improvement, rate, DEFAULT_RUN_TIMESTAMP)
+    results = sampling.sampling_results(comparison, improvement, rate, DEFAULT_RUN_TIMESTAMP)
+    return exports.record_results(spark, results, "model_importance_sampling_results", new_run_dir(spark, "sampling"))
 
 
 # Dashboard extracts ----------------------------------------------------------------
@@ -458,7 +477,8 @@ def survival_predictive_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survival_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, summaries = _survival(spark, data_dir)
-    return survival.survival_outputs(fit, summaries, DEFAULT_RUN_TIMESTAMP)
+    outputs = survival.survival_outputs(fit, summaries, DEFAULT_RUN_TIMESTAMP)
+    return exports.record_results(spark, outputs, "model_survival_outputs", new_run_dir(spark, "survival"))
 
 
 def posterior_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def daily_hazard_series(facts: DataFrame, as_of: dt.date, lookback_days: int = L
         "vehicle_id", "date_key"
     ).agg(
         F.sum("critical_events").cast("long").alias("critical_events"),
-        F.count_distinct("trip_id").cast("long").alias("trips"),
+        F.count(F.lit(1)).cast("long").alias("trips"),
     )
 
 

@@ -60,7 +60,7 @@ def dim_vehicles(clean_trips: DataFrame, run_timestamp: dt.datetime) -> DataFram
     agg = clean_trips.groupBy("vehicle_id").agg(
         F.min(utc_date("start_timestamp")).alias("first_seen_date"),
         F.max(utc_date("start_timestamp")).alias("last_seen_date"),
-        F.count_distinct("trip_id").alias("total_trips"),
+        F.count(F.lit(1)).alias("total_trips"),
     )
     return agg.select(
         "vehicle_id", *vehicle_placeholders(), "first_seen_date", "last_seen_date",

@@ -18,7 +18,7 @@ def extract_fleet_overview(facts: DataFrame) -> DataFrame:
     """Fleet safety per day with ISO week, Monday-based weekday and rounded rates."""
     d = F.col("date_key")
     per_day = facts.groupBy("date_key").agg(
-        F.count_distinct("trip_id").cast("long").alias("total_trips"),
+        F.count(F.lit(1)).cast("long").alias("total_trips"),
         F.count_distinct("vehicle_id").cast("long").alias("active_vehicles"),
         F.sum("total_events").cast("long").alias("total_events"),
         F.sum("critical_events").cast("long").alias("critical_events"),
@@ -92,7 +92,7 @@ def extract_vehicle_details(facts: DataFrame, current_versions: DataFrame) -> Da
     """Per vehicle in the facts: current attributes from the change feed and lifetime totals."""
     per_vehicle = facts.groupBy("vehicle_id").agg(
         F.min("date_key").alias("first_seen_date"),
-        F.count_distinct("trip_id").cast("long").alias("total_trips"),
+        F.count(F.lit(1)).cast("long").alias("total_trips"),
         F.avg("safety_score").alias("avg_safety_score"),
         F.sum("critical_events").cast("long").alias("total_critical_events"),
         F.sum("rare_event_count").cast("long").alias("rare_event_count"),
@@ -108,6 +108,8 @@ def extract_vehicle_details(facts: DataFrame, current_versions: DataFrame) -> Da
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header row and double-quote escaping, timestamps in UTC."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("timeZone", "UTC").csv(path))
 
 
@@ -123,7 +125,7 @@ def export_dashboard_extracts(spark: SparkSession, extracts: dict[str, DataFrame
     spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode(
         "overwrite").text(os.path.join(out_dir, "manifest"))
     counts = [
-        spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("n"))
+        spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path).agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit(name.replace("extract_", "", 1)).alias("extract_name"),
                 F.col("n").cast("long").alias("rows_written"), F.lit(path).alias("path"))
         for name, path in paths.items()

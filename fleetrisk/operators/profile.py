@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-import numpy as np
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetrisk.operators.facts import FACT_CTES
+from fleetrisk.sources.tables import scratch_root
 
 PROFILED_COLUMNS = [
     "trip_duration_seconds", "trip_distance_km", "total_events", "critical_events",
@@ -19,76 +18,57 @@ PROFILED_COLUMNS = [
 ]
 
 
-def exact_quantiles(long: DataFrame, probs: list[float], max_candidates: int = 100_000,
-                    buckets: int = 4096) -> DataFrame:
+def exact_quantiles(long: DataFrame, probs: list[float], buckets: int = 4096) -> DataFrame:
     """Exact quantiles (linear interpolation between order statistics) per column_name.
 
-    Each needed order statistic is located by narrowing an interval of values:
-    one distributed pass counts values per bucket of the interval for every
-    target at once, and the bucket holding the target rank becomes the next
-    interval. Once an interval holds at most max_candidates values they are
-    fetched and the exact value is read off. Memory per task and on the driver
-    is bounded by the bucket and candidate limits, not by the number of
-    distinct values.
+    Each needed order statistic is located by narrowing an interval of values. One
+    distributed pass counts the values in each bucket of the interval for every target
+    at once, with each bucket's smallest and largest value; the bucket that holds the
+    target rank becomes the next interval. The search ends when the rank falls on a
+    bucket's edge, at the latest when all values of a bucket are equal. Memory is bounded
+    by the number of buckets, whatever the number of values or distinct values.
     """
     spark = long.sparkSession
     values = long.filter(F.col("value").isNotNull())
     stats = {r.column_name: r for r in values.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
     ).collect()}
-    targets = {}
+    found, open_ = {}, {}
+
+    def narrow(key, lo, hi, below, inside):
+        """Settle a target whose rank is on an edge of its interval, or keep it open."""
+        open_.pop(key, None)
+        if lo == hi or key[1] == below:
+            found[key] = lo
+        elif key[1] == below + inside - 1:
+            found[key] = hi
+        else:
+            open_[key] = (lo, hi, below)
+
     for name, r in stats.items():
         for q in probs:
-            pos = q * (r.n - 1)
-            for rank in {math.floor(pos), math.ceil(pos)}:
-                targets[(name, rank)] = [r.lo, r.hi, 0, r.n]  # lo, hi, rank of lo, count in range
-    found = {}
-    while True:
-        open_ = {k: v for k, v in targets.items() if k not in found}
-        for k, (lo, hi, _, inside) in list(open_.items()):
-            if lo == hi:
-                found[k] = lo
-                del open_[k]
-        if not open_:
-            break
-        wide = {k: v for k, v in open_.items() if v[3] > max_candidates}
-        narrow = {k: v for k, v in open_.items() if v[3] <= max_candidates}
-        if narrow:
-            table = spark.createDataFrame(
-                [(name, rank, float(lo), float(hi), int(below))
-                 for (name, rank), (lo, hi, below, _) in narrow.items()],
-                "column_name string, rank long, lo double, hi double, below long")
-            order = Window.partitionBy("column_name", "rank").orderBy("value")
-            picked = values.join(F.broadcast(table), "column_name").filter(
-                (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-            ).withColumn("_pos", F.row_number().over(order) - 1 + F.col("below")).filter(
-                F.col("_pos") == F.col("rank")).select("column_name", "rank", "value")
-            for r in picked.collect():
-                found[(r.column_name, r.rank)] = r.value
-        if not wide:
-            break
+            for rank in {math.floor(q * (r.n - 1)), math.ceil(q * (r.n - 1))}:
+                narrow((name, rank), r.lo, r.hi, 0, r.n)
+    while open_:
         table = spark.createDataFrame(
-            [(name, rank, float(lo), float(hi)) for (name, rank), (lo, hi, _, _) in wide.items()],
+            [(name, rank, float(lo), float(hi)) for (name, rank), (lo, hi, _) in open_.items()],
             "column_name string, rank long, lo double, hi double")
-        width = (F.col("hi") - F.col("lo")) / buckets
-        bucket = F.least(F.floor((F.col("value") - F.col("lo")) / width), F.lit(buckets - 1))
+        # halves keep the width finite for values of any size
+        share = (F.col("value") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
+        bucket = F.least(F.floor(share * buckets), F.lit(buckets - 1))
         counts = values.join(F.broadcast(table), "column_name").filter(
             (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
         ).groupBy("column_name", "rank", bucket.cast("long").alias("b")).agg(
-            F.count(F.lit(1)).alias("c"))
+            F.count(F.lit(1)).alias("c"), F.min("value").alias("lo"), F.max("value").alias("hi"))
         per_target = {}
         for r in counts.collect():
-            per_target.setdefault((r.column_name, r.rank), []).append((r.b, r.c))
-        for key, (lo, hi, below, _) in wide.items():
-            step = (hi - lo) / buckets
-            running = below
-            for b, c in sorted(per_target[key]):
-                if running + c > key[1]:
-                    new_lo = lo + b * step
-                    new_hi = hi if b == buckets - 1 else np.nextafter(lo + (b + 1) * step, -np.inf)
-                    targets[key] = [new_lo, max(new_lo, new_hi), running, c]
+            per_target.setdefault((r.column_name, r["rank"]), []).append((r.b, r.c, r.lo, r.hi))
+        for key, (_, _, below) in list(open_.items()):
+            for _, c, lo, hi in sorted(per_target[key]):
+                if below + c > key[1]:
+                    narrow(key, lo, hi, below, c)
                     break
-                running += c
+                below += c
     rows = []
     for name, r in stats.items():
         for q in probs:
@@ -105,9 +85,10 @@ def numeric_profile(facts: DataFrame, columns: list[str] = PROFILED_COLUMNS) ->
     aggregation profiles all of them in a single pass; the quartiles come from
     the bounded-memory exact selection above.
     """
-    long = facts.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
-        ids=[], values=columns, variableColumnName="column_name", valueColumnName="value"
-    ).cache()
+    scratch_root(facts.sparkSession)
+    narrow = facts.select(*[F.col(c).cast("double").alias(c) for c in columns]).checkpoint()
+    long = narrow.unpivot(
+        ids=[], values=columns, variableColumnName="column_name", valueColumnName="value")
     stats = long.groupBy("column_name").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),

@@ -17,7 +17,7 @@ from fleetrisk.operators.facts import FACT_CTES
 
 def _fleet_measures() -> list:
     return [
-        F.count_distinct("trip_id").alias("total_trips"),
+        F.count(F.lit(1)).alias("total_trips"),
         F.count_distinct("vehicle_id").alias("active_vehicles"),
         F.sum("total_events").cast("long").alias("total_events"),
         F.sum("critical_events").cast("long").alias("total_critical_events"),
@@ -43,7 +43,7 @@ def daily_safety_summary(facts: DataFrame) -> DataFrame:
 def vehicle_safety_trends(facts: DataFrame) -> DataFrame:
     """Per vehicle and trip date: trips, mean score, critical events, mean of trip latencies."""
     return facts.groupBy("vehicle_id", "date_key").agg(
-        F.count_distinct("trip_id").cast("long").alias("trips"),
+        F.count(F.lit(1)).cast("long").alias("trips"),
         F.avg("safety_score").alias("avg_safety_score"),
         F.sum("critical_events").cast("long").alias("total_critical_events"),
         F.avg("avg_latency_ms").alias("avg_latency_ms"),
@@ -71,7 +71,7 @@ def weekly_safety_trends(facts: DataFrame) -> DataFrame:
 def vehicle_safety_performance(facts: DataFrame, dim_vehicles: DataFrame) -> DataFrame:
     """Lifetime safety per current vehicle with its model and firmware."""
     per_vehicle = facts.groupBy("vehicle_id").agg(
-        F.count_distinct("trip_id").cast("long").alias("total_trips"),
+        F.count(F.lit(1)).cast("long").alias("total_trips"),
         F.avg("safety_score").alias("avg_safety_score"),
         F.sum("critical_events").cast("long").alias("total_critical_events"),
         F.sum("total_events").cast("long").alias("total_events"),
@@ -251,7 +251,7 @@ def driver_safety_performance(facts: DataFrame, dim_drivers: DataFrame) -> DataF
     dimension, so the join never sees trip rows.
     """
     per_driver = facts.filter(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(
-        F.count_distinct("trip_id").cast("long").alias("total_trips"),
+        F.count(F.lit(1)).cast("long").alias("total_trips"),
         F.count_distinct("vehicle_id").cast("long").alias("vehicles_driven"),
         F.avg("safety_score").alias("avg_safety_score"),
         F.sum("critical_events").cast("long").alias("total_critical_events"),

@@ -103,17 +103,19 @@ def write_result_files(results: dict[str, DataFrame], root: str) -> dict[str, st
 
 def ingest_up_to(spark: SparkSession, landed: dict[str, DataFrame], root: str,
                  last_day: dt.date) -> None:
-    """Ingest, in one pass, every landing day up to last_day not yet in the ledger."""
+    """Ingest, in one pass, every file in landing folders up to last_day that is not yet in the ledger."""
     days = reduce(lambda a, b: a.unionByName(b), [
         df.select(landing_date().alias("d")) for df in landed.values()]).filter(
         F.col("d").isNotNull() & (F.col("d") <= F.lit(last_day))).distinct()
-    ledger = read_or_none(spark, os.path.join(root, "ingest_ledger"), ingest.LEDGER_SCHEMA)
-    done = set()
-    if ledger is not None:
-        done = {r.landing_date for r in ledger.select("landing_date").distinct().collect()}
-    pending = sorted(r.d for r in days.collect() if r.d not in done or r.d == last_day)
-    if pending:
-        ingest.ingest_landing_days(spark, landed, root, pending).collect()
+    ingest.ingest_landing_days(spark, landed, root, sorted(r.d for r in days.collect())).collect()
+
+
+def last_complete_build(spark: SparkSession, root: str, run_date: dt.date) -> dt.date | None:
+    """The latest day before run_date whose run finished, or None."""
+    builds = read_or_none(spark, os.path.join(root, "finished_runs"), "run_date date")
+    if builds is None:
+        return None
+    return builds.filter(F.col("run_date") < F.lit(run_date)).agg(F.max("run_date")).first()[0]
 
 
 def daily_safety_run(spark: SparkSession, landed: dict[str, DataFrame],
@@ -128,9 +130,15 @@ def daily_safety_run(spark: SparkSession, landed: dict[str, DataFrame],
     if not day_has_trips(clean_rows(staging["staging_trips"], "staging_trips"), run_date):
         return spark.createDataFrame([], "table_name string, row_count long")
 
+    # Uploads since the last finished run can change facts of any day. Facts left by
+    # runs that never finished are rebuilt from all uploads.
+    first_load = read_or_none(spark, os.path.join(root, "fact_trip_safety")) is None
+    since = last_complete_build(spark, root, run_date) or dt.date(1970, 1, 1)
     warehouse.load_star_schema(spark, staging, root, run_timestamp).collect()
-    warehouse.rebuild_late_partitions(spark, staging, root, run_timestamp - dt.timedelta(days=1),
-                                      run_timestamp).collect()
+    if not first_load:
+        warehouse.rebuild_late_partitions(
+            spark, staging, root, dt.datetime.combine(since, dt.time(), tzinfo=dt.timezone.utc),
+            run_timestamp).collect()
     versions = dimensions.vehicle_scd2_merge(lookups["vehicle_updates"])
     dimensions.write_dimension_snapshot(versions, os.path.join(root, "dim_vehicle_versions"),
                                         run_timestamp)
@@ -143,10 +151,12 @@ def daily_safety_run(spark: SparkSession, landed: dict[str, DataFrame],
                                                    existing)
     append_new_keys(spark, episodes, episodes_path, ["vehicle_id", "regression_start_timestamp"])
 
-    threshold = regressions.threshold_alerts(facts, lookups["upload_manifests"], staging,
+    # completeness counts all delivered records, valid or not
+    delivered = {table: df.filter(landing_date() <= F.lit(run_date + dt.timedelta(days=1)))
+                 for table, df in landed.items()}
+    threshold = regressions.threshold_alerts(facts, lookups["upload_manifests"], delivered,
                                              lookups["metric_targets"])
-    threshold = threshold.filter(F.col("date_key") == F.lit(run_date))
-    spikes = regressions.rare_event_spike_alerts(facts).filter(F.col("date_key") == F.lit(run_date))
+    spikes = regressions.rare_event_spike_alerts(facts)
     results["alerts"] = results["alerts"].unionByName(
         threshold_alert_rows(threshold, run_timestamp)).unionByName(
         spike_alert_rows(spikes, run_timestamp))
@@ -154,6 +164,8 @@ def daily_safety_run(spark: SparkSession, landed: dict[str, DataFrame],
     run_dir = os.path.join(root, "runs", run_date.isoformat())
     paths = write_result_files(results, run_dir)
     exports.publish_model_results(spark, paths, root).collect()
+    append_new_keys(spark, spark.createDataFrame([(run_date,)], "run_date date"),
+                    os.path.join(root, "finished_runs"), ["run_date"])
 
     tables = {name: os.path.join(root, name) for name in (
         "dim_time", "dim_vehicles", "dim_drivers", "dim_event_types", "fact_trip_safety",

@@ -52,6 +52,12 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: list[str],
      .partitionBy(*partition_by).parquet(path))
 
 
+def stored(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Write a table partitioned by the given columns and return it as read back."""
+    overwrite_partitions(rows, path, partition_by)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """(table_name, row_count) of each table path, read back from storage."""
     parts = []

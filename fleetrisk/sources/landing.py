@@ -1,7 +1,7 @@
 """Readers for landing folders of JSON-lines upload files.
 
 A landing folder holds one sub-folder per record type (`trips`, `events`,
-`transitions`), each with `.jsonl` files. Every record type is read with its
+`transitions`), each with `.jsonl` or `.json` files. Every record type is read with its
 fixed staging schema; a record that is not valid JSON either stops the read
 (`mode="FAILFAST"`) or is kept aside with its raw text (`mode="PERMISSIVE"`,
 column `_corrupt_record`) for quarantine. When a record carries no
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ def read_jsonl(spark: SparkSession, path: str, table: str, mode: str = "FAILFAST
     df = (spark.read.schema(ddl).option("mode", mode)
           .option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("timeZone", "UTC")
           .option("columnNameOfCorruptRecord", "_corrupt_record")
-          .option("pathGlobFilter", "*.jsonl").option("recursiveFileLookup", "true")
+          .option("pathGlobFilter", "*.{json,jsonl}").option("recursiveFileLookup", "true")
           .json(path))
     return df.withColumn("source_file", F.coalesce(F.col("source_file"),
                                                    F.col("_metadata.file_path")))
@@ -42,6 +43,9 @@ def read_landing_folder(spark: SparkSession, folder: str, mode: str = "FAILFAST"
     out = {}
     for table, kind in RECORD_TYPES.items():
         path = os.path.join(folder, kind)
-        if os.path.isdir(path) or "://" in folder:
+        try:
             out[table] = read_jsonl(spark, path, table, mode)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
     return out

@@ -108,13 +108,9 @@ def test_landing_folder_reads_exported_jsonl(spark):
     t = Telemetry(spark, sf_dir("sf0.001"))
     out = tempfile.mkdtemp(prefix="landing-")
     exports.export_staging_jsonl(spark, t.staging(), out).collect()
-    # the exporter writes part files; give them the upload extension the reader expects
-    for kind in ("trips", "events", "transitions"):
-        folder = os.path.join(out, kind)
-        for name in os.listdir(folder):
-            if name.startswith("part-"):
-                os.rename(os.path.join(folder, name), os.path.join(folder, name + ".jsonl"))
     landed = read_landing_folder(spark, out)
+    assert set(landed) == set(t.staging())
+    assert read_landing_folder(spark, os.path.join(out, "absent")) == {}
     for table, df in landed.items():
         clean = clean_rows(t.staging()[table], table)
         assert df.exceptAll(clean).count() == 0 and clean.exceptAll(df).count() == 0
@@ -128,3 +124,70 @@ def test_ensure_tables_creates_once(spark):
     assert sorted(ensure_tables(spark, root, RESULT_TABLES)) == sorted(RESULT_TABLES)
     assert ensure_tables(spark, root, RESULT_TABLES) == []
     assert spark.read.parquet(os.path.join(root, "alerts")).columns[0] == "alert_id"
+
+
+def test_files_added_between_runs(spark):
+    """Loading a day's files in two runs equals one run, for staging, quarantine and ledger."""
+    t = Telemetry(spark, sf_dir("odd"))
+    day, roots = dt.date(2025, 3, 12), [tempfile.mkdtemp(prefix="ingest-") for _ in range(2)]
+    first_files = {table: ingest.day_files(df, day).agg(F.min("source_file")).first()[0]
+                   for table, df in t.staging().items()}
+    part = {table: df.filter(F.col("source_file") == first_files[table]) for table, df in t.staging().items()}
+    ingest.ingest_daily_folder(spark, part, roots[0], day)
+    twice = ingest.ingest_daily_folder(spark, t.staging(), roots[0], day)
+    assert _rows(twice) == _rows(ingest.ingest_daily_folder(spark, t.staging(), roots[1], day))
+    # files that have left the landing folder stay loaded
+    rest = {table: df.filter(F.col("source_file") != first_files[table]) for table, df in t.staging().items()}
+    ingest.ingest_daily_folder(spark, rest, roots[0], day)
+    for name in ("staging", "quarantine"):
+        for table in t.staging():
+            a, b = (read_or_none(spark, os.path.join(root, name, table)) for root in roots)
+            assert (a is None) == (b is None)
+            assert a is None or _rows(a) == _rows(b)
+
+
+def test_late_copy_that_moves_an_event_leaves_no_stale_count(spark):
+    t = Telemetry(spark, sf_dir("sf0.001"))
+    tables = t.staging()
+    trips = [r.trip_id for r in t.clean_trips.select("trip_id").orderBy("trip_id").limit(2).collect()]
+    event = t.clean_events.filter(F.col("trip_id") == trips[0]).limit(1)
+    if event.count() == 0:
+        trips.reverse()
+        event = t.clean_events.filter(F.col("trip_id") == trips[0]).limit(1)
+    late = event.withColumn("trip_id", F.lit(trips[1])).withColumn(
+        "ingestion_timestamp", ts_literal(dt.datetime(2025, 8, 1, tzinfo=dt.timezone.utc)))
+    root = tempfile.mkdtemp(prefix="moved-")
+    warehouse.load_star_schema(spark, tables, root, DEFAULT_RUN_TIMESTAMP).collect()
+    moved = tables | {"staging_events": tables["staging_events"].unionByName(late)}
+    warehouse.rebuild_late_partitions(spark, moved, root, dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc),
+                                      DEFAULT_RUN_TIMESTAMP).collect()
+    full = warehouse.build_star(moved, DEFAULT_RUN_TIMESTAMP)
+    for name in ("fact_trip_safety", "fact_events"):
+        assert _rows(spark.read.parquet(os.path.join(root, name)), ("load_timestamp",)) == _rows(
+            full[name], ("load_timestamp",))
+
+
+def test_result_files_keep_text(spark):
+    texts = [" fault ", 'a "quoted", value', "two\nlines", "", None, "\\"]
+    alerts = spark.createDataFrame([(f"A{k}", t) for k, t in enumerate(texts)], "alert_id string, alert_message string")
+    root = tempfile.mkdtemp(prefix="results-")
+    for _ in range(2):  # a second run appends nothing
+        table = exports.record_results(spark, alerts, "alerts", root)
+        assert {r.alert_id: r.alert_message for r in table.collect()} == {f"A{k}": t for k, t in enumerate(texts)}
+        assert table.count() == len(texts)
+    back = exports.read_results_csv(spark, os.path.join(root, "results", "alerts"), "alerts")
+    assert {r.alert_id: r.alert_message for r in back.collect()} == {f"A{k}": t for k, t in enumerate(texts)}
+
+
+def test_quartiles_of_mostly_equal_values(spark):
+    from fleetrisk.operators.profile import exact_quantiles
+
+    values = {"zeros": [0.0] * 50 + [1.0] * 5, "wide": [-1e308, 0.0, 5e-324, 1.0, 1e308],
+              "spread": [float(k * k % 9973) for k in range(20_000)]}
+    rows = spark.createDataFrame([(n, v) for n, vs in values.items() for v in vs], "column_name string, value double")
+    got = {(r.column_name, r.q): r.value for r in exact_quantiles(rows, [0.25, 0.5, 0.75], buckets=8).collect()}
+    for name, vs in values.items():
+        for q in (0.25, 0.5, 0.75):
+            at = q * (len(vs) - 1)
+            low, high = sorted(vs)[int(at)], sorted(vs)[-int(-at // 1)]
+            assert got[name, q] == low + (high - low) * (at - int(at))

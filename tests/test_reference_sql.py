@@ -85,7 +85,7 @@ def test_exact_quantiles_narrowing_matches_numpy(spark):
     rows = [(k, float(v)) for k, vs in data.items() for v in vs] + [("a", None)]
     long = spark.createDataFrame(rows, "column_name string, value double")
     got = {(r.column_name, r.q): r.value
-           for r in exact_quantiles(long, [0.25, 0.5, 0.75], max_candidates=40,
+           for r in exact_quantiles(long, [0.25, 0.5, 0.75],
                                     buckets=16).collect()}
     for k, vs in data.items():
         for q in (0.25, 0.5, 0.75):
