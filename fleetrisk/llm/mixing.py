@@ -13,7 +13,9 @@ from fleetrisk.llm import text
 from fleetrisk.sources.tables import scratch_root
 
 # Documents whose queue positions are added up in one task.
-RUN_LENGTH = 50_000
+RUN_LENGTH = 2_000
+# Steps of finish time whose words are added up on the driver to find where the budget ends.
+MOST_SLOTS = 10_000
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
     source_size, target (both of the source), copies and taken (copies * size). The result depends
     only on the rows and `seed`. A null source is a source of its own; documents without words
     are taken 0 times; an empty table gives an empty result. Only one number per source and
-    per run of documents reaches the driver.
+    per step of finish time reaches the driver.
     """
     scratch_root(sized.sparkSession)
     runs = max(1, sized.count() // RUN_LENGTH)
@@ -94,7 +96,7 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
     # the first entry, by finish time, that no longer fits the budget
     entries = queued.filter("size > 0").select("size", F.explode(F.array(*(
         place(F.lit(k)) for k in range(repeats)))).alias("place")).withColumn(
-            "slot", F.floor(F.col("place.finish") * runs))
+            "slot", F.floor(F.col("place.finish") * min(runs, MOST_SLOTS)))
     budget, total, last = sum(targets.values()), 0, None
     for slot, words in sorted(map(tuple, entries.groupBy("slot").agg(F.sum("size")).collect())):
         if total + words > budget:
