@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; a longer single document is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 SPACES = np.zeros(256, bool)
 SPACES[[32, *range(9, 14)]] = True
