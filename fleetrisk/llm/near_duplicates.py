@@ -159,6 +159,7 @@ def near_duplicates(documents: DataFrame, threshold: int = 75) -> DataFrame:
     components is lost, and a large group does not produce all its pairs.
     """
     scratch_root(documents.sparkSession)
+    text.bound_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     sketches = texts.mapInArrow(
         _sketch, "doc_id long, n_shingles long, class_hash long, minima array<int>").checkpoint()

@@ -104,6 +104,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, learn_from: Column | No
                     [pa.array(np.full(len(sums), label)), pa.array(np.arange(len(sums))), pa.array(sums)],
                     ["quality", "place", "total"])
 
+    text.bound_batches(documents.sparkSession)
     known = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("long").alias("quality"))
     rows = documents.select("doc_id", "text")
     if learn_from is not None:

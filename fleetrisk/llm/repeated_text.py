@@ -292,6 +292,7 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     scratch_root(spark)
+    text.bound_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     documents = documents.filter("doc_id is not null")
     texts = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
