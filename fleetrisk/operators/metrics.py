@@ -11,7 +11,6 @@ from fleetrisk.operators.facts import FACT_CTES
 AGGREGATE = "AGGREGATE"
 
 # Windows tables at most this many rows are broadcast; larger ones are joined by day buckets.
-BROADCAST_ROW_LIMIT = 100_000
 
 
 def safe_ride_rate(facts: DataFrame) -> DataFrame:
@@ -92,9 +91,8 @@ def approx_daily_active_counts(clean_trips: DataFrame, rsd: float = 0.01) -> Dat
 def tag_regression_periods(clean_trips: DataFrame, windows: DataFrame) -> DataFrame:
     """Tag each trip with the earliest-starting known regression window covering its start.
 
-    A small windows table (row count checked) is broadcast and matched with a
-    range condition. A large one is expanded to the UTC days it covers and
-    equi-joined on the trip's start day, so no trip meets more than its day's windows.
+    Windows are expanded to the UTC days they cover, within the days that have trips, and
+    joined on the trip's start day, so no trip meets more than its day's windows.
     """
     w = windows.select(
         F.col("window_id"), F.col("start_timestamp").alias("_w_start"),
@@ -104,17 +102,15 @@ def tag_regression_periods(clean_trips: DataFrame, windows: DataFrame) -> DataFr
     covers = (F.col("start_timestamp") >= F.col("_w_start")) & (
         F.col("_w_end").isNull() | (F.col("start_timestamp") <= F.col("_w_end"))
     )
-    if windows.count() <= BROADCAST_ROW_LIMIT:
-        joined = trips.join(F.broadcast(w), covers, "left")
-    else:
-        last_day = trips.agg(F.max(utc_date("start_timestamp")).alias("_last"))
-        days = w.join(last_day, F.lit(True), "inner").select(
-            "*", F.explode(F.sequence(utc_date("_w_start"),
-                                      F.coalesce(utc_date("_w_end"), F.col("_last")))).alias("_day")
-        ).drop("_last")
-        joined = trips.withColumn("_trip_day", utc_date("start_timestamp")).join(
-            days, (F.col("_trip_day") == F.col("_day")) & covers, "left"
-        )
+    trip_days = trips.agg(F.min(utc_date("start_timestamp")).alias("_first"),
+                          F.max(utc_date("start_timestamp")).alias("_last"))
+    days = w.filter("_w_start is not null").join(F.broadcast(trip_days)).withColumns({
+        "_first": F.greatest("_first", utc_date("_w_start")),
+        "_last": F.least("_last", utc_date("_w_end")),  # an open window has no end; least skips nulls
+    }).filter("_first <= _last").withColumn("_day", F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
+    joined = trips.withColumn("_trip_day", utc_date("start_timestamp")).join(
+        days, (F.col("_trip_day") == F.col("_day")) & covers, "left"
+    )
     best = F.min_by(F.struct("window_id", "hazard_multiplier"), F.struct("_w_start", "window_id"))
     return joined.groupBy("trip_id").agg(best.alias("_best")).select(
         "trip_id",

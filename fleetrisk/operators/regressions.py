@@ -18,8 +18,7 @@ from fleetrisk.functions.columns import (
 from fleetrisk.operators.changepoint import AGGREGATE, regression_verdict
 from fleetrisk.operators.facts import FACT_CTES
 from fleetrisk.operators.quality import data_completeness, landing_date
-
-TARGETS_BROADCAST_LIMIT = 100_000
+from fleetrisk.sources.tables import scratch_root
 
 
 def confirmed_changes(detected: DataFrame) -> DataFrame:
@@ -87,14 +86,19 @@ def regression_alerts(outputs: DataFrame, detected: DataFrame, run_timestamp: dt
                       ) -> DataFrame:
     """One 'regression_detected' alert per confirmed change, numbered by vehicle id.
 
-    Numbering needs a total order over the run's confirmed series; that table has
-    at most one row per vehicle, so the single ordered window is bounded.
+    Alerts are dealt out by ranges of vehicle ids and numbered within each range; the counts of
+    the ranges before it are added.
     """
+    scratch_root(outputs.sparkSession)
     confirmed = regression_verdict(detected).filter(F.col("verdict") == "regression").select(
         F.col("series_id").alias("vehicle_id")
     )
-    rows = outputs.join(confirmed, "vehicle_id", "inner")
-    k = F.row_number().over(Window.orderBy("vehicle_id")) - 1
+    rows = (outputs.join(confirmed, "vehicle_id", "inner").repartitionByRange("vehicle_id")
+            .withColumn("_range", F.spark_partition_id()).checkpoint())
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    rows = rows.join(sizes.select("_range", before.alias("_before")), "_range")
+    k = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy("vehicle_id")) - 1
     date_part = run_timestamp.astimezone(dt.timezone.utc).strftime("%Y%m%d")
     ratio = F.col("hazard_ratio")
     return rows.select(
@@ -209,8 +213,6 @@ def threshold_alerts(facts: DataFrame, manifests: DataFrame, staging: dict[str,
         "rule_id", F.col("metric").alias("_metric"), F.col("grain").alias("_grain"),
         "comparator", "threshold", "severity",
     )
-    if targets.count() <= TARGETS_BROADCAST_LIMIT:
-        rules = F.broadcast(rules)
     values = daily_metric_values(facts, manifests, staging).filter(F.col("value").isNotNull())
     joined = values.join(rules, (F.col("metric") == F.col("_metric"))
                          & (F.col("grain") == F.col("_grain")), "inner")

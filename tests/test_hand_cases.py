@@ -121,7 +121,7 @@ def test_scd2_any_batching_gives_same_versions(spark):
     assert v[-1][-1] is True and v[0][-2] == t0 + dt.timedelta(days=2)
 
 
-def test_regression_windows_day_bucket_path_matches_broadcast(spark, monkeypatch):
+def test_regression_windows_tag_trips_with_the_earliest(spark):
     trips = spark.createDataFrame([
         _trip("a", "v", None, dt.datetime(2024, 1, 2, 5)),
         _trip("b", "v", None, dt.datetime(2024, 1, 5, 5)),
@@ -131,12 +131,28 @@ def test_regression_windows_day_bucket_path_matches_broadcast(spark, monkeypatch
         (2, "x", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 6), 2.0),
         (1, "y", dt.datetime(2024, 1, 1), None, 1.5),
         (3, "z", dt.datetime(2024, 1, 8), None, 3.0),
+        (4, "ended before all trips", dt.datetime(2023, 1, 8), dt.datetime(2023, 2, 8), 4.0),
+        (5, "no start", None, None, 5.0),
     ], "window_id long, label string, start_timestamp timestamp, end_timestamp timestamp, "
        "hazard_multiplier double")
-    small = sorted(tuple(r) for r in metrics.tag_regression_periods(trips, windows).collect())
-    monkeypatch.setattr(metrics, "BROADCAST_ROW_LIMIT", 0)
-    large = sorted(tuple(r) for r in metrics.tag_regression_periods(trips, windows).collect())
-    assert small == large == [("a", 1, True, 1.5), ("b", 1, True, 1.5), ("c", 1, True, 1.5)]
+    tagged = sorted(tuple(r) for r in metrics.tag_regression_periods(trips, windows).collect())
+    assert tagged == [("a", 1, True, 1.5), ("b", 1, True, 1.5), ("c", 1, True, 1.5)]
+    ended = windows.filter("window_id in (2, 4, 5)")
+    tagged = sorted(tuple(r) for r in metrics.tag_regression_periods(trips, ended).collect())
+    assert tagged == [("a", 2, True, 2.0), ("b", 2, True, 2.0), ("c", None, False, 1.0)]
+
+
+def test_regression_alerts_are_numbered_by_vehicle_id(spark, monkeypatch):
+    ids = [f"v{i:03d}" for i in range(40)]
+    outputs = spark.createDataFrame([(v, 1.6 + i / 20, "run") for i, v in enumerate(ids)],
+                                    "vehicle_id string, hazard_ratio double, model_run_id string")
+    verdicts = spark.createDataFrame([(v, "regression" if i % 4 else "stable") for i, v in enumerate(ids)],
+                                     "series_id string, verdict string")
+    monkeypatch.setattr(regressions, "regression_verdict", lambda detected: detected)
+    alerts = regressions.regression_alerts(outputs, verdicts, RUN).collect()
+    assert {a.vehicle_id: a.alert_id for a in alerts} == {
+        v: f"ALERT_20240201_{k}" for k, v in enumerate(v for i, v in enumerate(ids) if i % 4)}
+    assert all((a.severity == "critical") == (a.alert_value > 2) for a in alerts)
 
 
 def test_hot_trip_pieces_equal_single_window(spark):

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetrisk.operators import diagnostics, survival
 
@@ -90,3 +91,39 @@ def test_finer_grid_agrees_within_a_twentieth_sd(spark, monkeypatch):
         b = base_lam[r.vehicle_id]
         assert abs(b.lambda_mean - r.lambda_mean) < 0.05 * r.lambda_sd
         assert b.lambda_sd == pytest.approx(r.lambda_sd, rel=0.05)
+
+
+@pytest.mark.parametrize("events, scale", [(40, 100.0), (400, 150.0)])
+def test_own_grid_integrates_like_fine_shared_bins(events, scale):
+    alphas, mu, sigma = np.array([0.8, 1.5, 2.5]), np.array([90.0, 140.0]), np.array([20.0, 45.0])
+    t_pow = events * scale ** alphas
+    bins = survival._prior_bins(mu, sigma, n_bins=20_000)
+    assert not survival._needs_own_grid(alphas, events, t_pow, bins).any()
+    shared = survival._vehicle_log_marginal(alphas, events, 4.0 * events, t_pow, bins)
+    own = survival._own_log_marginal(alphas, events, 4.0 * events, t_pow, mu, sigma)
+    assert own == pytest.approx(shared, abs=2e-3)
+
+
+def test_vehicle_with_billions_of_rows_has_finite_results(spark, monkeypatch):
+    cohort, rows = _cohort(spark, n_vehicles=12, rows_per=60, seed=5)
+    histogram = survival.time_histogram
+
+    def heavy(cohort, by_vehicle=True):
+        many = F.when(F.col("vehicle_id") == "V000", 50_000_000).otherwise(1)
+        found = histogram(cohort).withColumns({"n": F.col("n") * many, "d": F.col("d") * many})
+        return found if by_vehicle else found.groupBy("time_hours").agg(F.sum("n").alias("n"), F.sum("d").alias("d"))
+
+    monkeypatch.setattr(survival, "time_histogram", heavy)
+    fit = survival.fit_survival_posterior(cohort)
+    found = {r.vehicle_id: r for r in survival.vehicle_summaries(fit).collect()}
+    own = found["V000"]
+    assert own.rows == 3_000_000_000 and len(found) == 12
+    for r in found.values():
+        assert all(math.isfinite(v) for v in (r.lambda_mean, r.lambda_q025, r.lambda_q975, r.tte_mean))
+        assert r.lambda_sd > 0
+    # so much data leaves the likelihood alone to decide
+    alpha = survival.population_summary(fit)["params"]["alpha"]["mean"]
+    times = [(r[2], r[3]) for r in rows if r[1] == "V000"]
+    peak = (sum(t ** alpha for t, _ in times) / sum(e for _, e in times)) ** (1 / alpha)
+    assert own.lambda_mean == pytest.approx(peak, rel=1e-3)
+    assert own.expected_events == pytest.approx(own.observed_events, rel=1e-3)
