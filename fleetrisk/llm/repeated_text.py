@@ -2,8 +2,9 @@
 
 Every string of `LENGTH` bytes has one anchor: the run of `ANCHOR` bytes in it with the smallest
 hash. Equal strings have equal anchors at equal places, so only suffixes around anchors that
-occur more than once are gathered and sorted. Comparing two suffixes takes a few steps: a binary
-search over hashes of their prefixes finds how far they agree.
+occur more than once are gathered and sorted. Where all bytes around an anchor equal those of an
+earlier place, a hash of them tells so, and only the earliest of such places is sorted. Comparing two
+suffixes takes a few steps: a binary search over hashes of their prefixes finds how far they agree.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.llm import text
-from fleetrisk.sources.tables import scratch_root
+from fleetrisk.sources.tables import new_run_dir
 
 LENGTH = 100
 ANCHOR = 32
@@ -26,10 +27,13 @@ SPREAD = LENGTH - ANCHOR + 1
 # Suffixes sorted at once. An anchor with more occurrences is matched by digests instead, which
 # Spark aggregates before its shuffle.
 GROUP_LIMIT = 20_000
+# A text whose copies are more than one in so many rows is handled once, before any shuffle.
+MOST_COPIED = 10_000
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per anchor of a text: its hash, the first string that has it, and how many have it."""
+    """One row per anchor of a text: its hash, a hash of the bytes of all strings that have it, the
+    first of these strings, and how many there are."""
     for batch, data, bounds in text.slices(batches):
         count = len(data) - LENGTH + 1
         if count <= 0:
@@ -51,11 +55,12 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(np.concatenate(
             ([True], (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]))))
         many = np.diff(np.append(first, len(starts)))
+        around = text.span_hashes(data, starts[first], starts[first] + many + (LENGTH - 1))
         yield pa.RecordBatch.from_arrays([
-            pa.array(hashes[anchor[first]].view(np.int64)),
+            pa.array(hashes[anchor[first]].view(np.int64)), pa.array(around.view(np.int64)),
             *(batch[c].take(pa.array(row[first])) for c in ("doc_id", "version")),
             pa.array(starts[first] - bounds[row[first]]), pa.array(many.astype(np.int32)),
-        ], ["anchor", "doc_id", "version", "start", "many"])
+        ], ["anchor", "around", "doc_id", "version", "start", "many"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch], frequent: bool = False) -> Iterator[pa.RecordBatch]:
@@ -291,30 +296,38 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     count as one document; other rows that repeat a doc_id are ordered by the digest of their text.
     """
     spark = documents.sparkSession
-    scratch_root(spark)
     text.bound_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    documents = documents.filter("doc_id is not null")
-    texts = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-             .repartition(parts, "doc_id"))
-    firsts = (documents.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("md5"))
-              .groupBy("md5").agg(F.min("doc_id").alias("doc_id"))
-              .withColumn("version", F.row_number().over(Window.partitionBy("doc_id").orderBy("md5")))
-              .checkpoint())
-    known = texts.withColumn("md5", F.md5("text")).join(firsts, ["doc_id", "md5"], "left")
-    distinct = known.filter("version is not null").select("doc_id", "version", "text")
-
-    anchors = distinct.mapInArrow(
-        _anchors, "anchor long, doc_id long, version int, start long, many int")
-    places = (anchors.withColumn("occurrences", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
-              .filter("occurrences > 1").groupBy("doc_id", "version")
-              .agg(F.collect_list(F.struct("anchor", "occurrences", "start", "many")).alias("places")))
-    placed = _join_by_document(distinct, places, "inner")
-
-    around = (placed.mapInArrow(_surroundings, "anchor long, doc_id long, version int, start long, bytes binary")
+    texts = documents.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    # texts with many copies: the broadcast has at most MOST_COPIED rows, as each stands for a share of all rows
+    copied = (texts.groupBy(F.md5("text").alias("md5")).agg(F.count(F.lit(1)).alias("rows"), F.min("doc_id").alias("original"))
+              .filter((F.col("rows") > 1) & (F.col("rows") * MOST_COPIED >= F.lit(texts.count()))).drop("rows").checkpoint())
+    is_copy = (F.md5("text") == F.col("md5")) & (F.col("doc_id") > F.col("original"))
+
+    anchors = texts.join(F.broadcast(copied), is_copy, "left_anti").mapInArrow(
+        _anchors, "anchor long, around long, doc_id long, version long, start long, many int").repartition(parts, "anchor")
+    alike = Window.partitionBy("anchor", "around").orderBy("doc_id", "version", "start")
+    earliest = F.col("turn") == 1
+    folder = new_run_dir(spark, "repeated-text")
+    (anchors.withColumn("turn", F.rank().over(alike))
+     .withColumn("occurrences", F.count(F.when(earliest, 1)).over(Window.partitionBy("anchor")))
+     .filter(~earliest | (F.col("occurrences") > 1))
+     .repartition(parts, "doc_id").groupBy("doc_id", "version")
+     .agg(F.collect_list(F.when(earliest, F.struct("anchor", "occurrences", "start", "many"))).alias("places"),
+          F.collect_list(F.when(~earliest, F.struct(
+              F.col("start").alias("first"), (F.col("start") + F.col("many") + (LENGTH - 1)).alias("last")
+          ))).alias("repeats"))
+     .write.parquet(folder))
+    places = spark.read.parquet(folder)
+
+    texts = texts.repartition(parts, "doc_id")  # the same columns are read of it below, so it is shuffled once
+    placed = _join_by_document(texts, places.filter(F.size("places") > 0).drop("repeats"), "inner")
+    around = (placed.mapInArrow(_surroundings, "anchor long, doc_id long, version long, start long, bytes binary")
               .repartition(parts, "anchor").sortWithinPartitions("anchor", "doc_id", "version", "start"))
-    spans = around.mapInArrow(_removed, "doc_id long, version int, first long, last long")
-    strings = placed.mapInArrow(_digests, "digest binary, doc_id long, version int, start long")
+    spans = around.mapInArrow(_removed, "doc_id long, version long, first long, last long")
+    frequent = placed.filter(F.exists("places", lambda place: place["occurrences"] > GROUP_LIMIT))
+    strings = frequent.mapInArrow(_digests, "digest binary, doc_id long, version long, start long")
     earliest = strings.groupBy("digest").agg(F.min(F.struct("doc_id", "version", "start")).alias("low"))
     later = strings.join(earliest, "digest").filter(
         F.struct("doc_id", "version", "start") > F.col("low"))
@@ -322,7 +335,10 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
                                      (F.col("start") + LENGTH).alias("last")))
     spans = spans.groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("first", "last")).alias("spans"))
-    return (_join_by_document(known, spans, "left")
-            .select("doc_id", "text", F.col("version").isNull().alias("copy"), "spans")
+    none = F.array().cast("array<struct<first:bigint,last:bigint>>")
+    found = _join_by_document(_join_by_document(texts, places.drop("places"), "left"), spans, "left")
+    return (found.join(F.broadcast(copied), is_copy, "left")
+            .select("doc_id", "text", F.col("md5").isNotNull().alias("copy"),
+                    F.concat(F.coalesce("repeats", none), F.coalesce("spans", none)).alias("spans"))
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, "
                               "kept_sha256 string, kept binary"))
