@@ -1,7 +1,7 @@
 """Secrets in texts: candidates by shape, false positives removed by a random forest.
 
-A candidate is a long run of characters without spaces that holds a digit. The forest judges it by
-its length, the transitions between its characters, how much of it dictionary words cover, whether it is
+A candidate is a long run of characters without spaces that holds a digit, or any value that is assigned to
+a name such as "password". The name is not part of it. The forest judges a candidate by its length, the transitions between its characters, how much of it dictionary words cover, whether it is
 part of a path, and the words beside it. It learns from labelled findings.
 """
 
@@ -12,6 +12,7 @@ import random
 import re
 import string
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -26,6 +27,8 @@ from fleetrisk.llm import text
 from fleetrisk.sources.tables import new_run_dir, scratch_root
 
 LEAST_LENGTH = 16
+# Least length of a value that is assigned to the name of a secret.
+LEAST_NAMED = 4
 # Characters around a candidate that its features may use.
 BESIDE = 40
 MASK = "[secret]"
@@ -50,6 +53,12 @@ _WORD = re.compile("|".join(sorted((w for w in DICTIONARY if len(w) > 2), key=le
 _SECRET_BESIDE = re.compile(r"(?i)secret|passw|pwd|token|api.?key|access.?key|private.?key|auth|bearer|credential")
 _HASH_BESIDE = re.compile(r"(?i)commit|sha|md5|checksum|digest|integrity|revision|uuid|guid|etag|build|version|isbn|card|phone|order")
 _ASSIGNED = re.compile(r"""(?:=|:|=>)\s*["'`]?$""")
+# Names before the value in a run of token characters, as in name=value; a URL's scheme is no name.
+_NAMES = re.compile(rb"(?:[^=:]*(?:=|:(?!//)))+(?=[^=])")
+# The value after the name of a secret: in quotes, or up to a space or separator.
+_NAMED = re.compile(rb"""(?ix)(?:secret|passw|pwd|token|api.?key|access.?key|private.?key|auth(?!or)|bearer|credential)
+    [\w-]{0,20} \\?["'`]? [ \t]{0,4} (?:=>|:=|=|:(?!//)) [ \t]{0,4} (?:(?:bearer|basic|token)[ ])?
+    (?:"([^"\s]+)" | '([^'\s]+)' | `([^`\s]+)` | \\?["'`]?([^\s"'`,;&<>\\]*[^\s"'`,;&<>\\.:)\]}]))""")
 _KINDS = str.maketrans(string.ascii_lowercase + string.ascii_uppercase + string.digits, "a" * 26 + "A" * 26 + "0" * 10)
 
 
@@ -67,6 +76,7 @@ def features(before: str, value: str, after: str) -> list[float]:
         "@" in value or "://" in value, set(value.lower()) <= set("0123456789abcdef-"),
         bool(_ASSIGNED.search(before)), after[:1] in "\"'`" and after != "",
         bool(_SECRET_BESIDE.search(before)), bool(_HASH_BESIDE.search(before)),
+        sum(c in "()[]{}<>$*%" for c in value) / size,
     )]
 
 
@@ -84,11 +94,33 @@ def example_findings(spark: SparkSession, count: int = 6000, seed: int = 1) -> D
                     "auth_token", "private_key", "credential"]
     other_names = ["commit", "sha256", "md5", "checksum", "digest", "revision", "uuid", "build", "version", "order", "card", "etag"]
     assigned = lambda names: make.choice([str.lower, str.upper, str.title])(make.choice(names)) + make.choice(
-        ['="', ' = "', "='", ": ", '": "', "=", " := '"])
+        ['="', ' = "', "='", ": ", '": "', "=", ":", " := '"])
+    quoted = lambda names: make.choice(names) + make.choice(['="', ' = "', "='", '": "', ": '"])
+    setting = lambda names: make.choice(["", "DB_", "APP_"]) + make.choice(names).upper() + "="
+    word = lambda: make.choice(DICTIONARY)
     rows = []
     for _ in range(count):
-        secret = make.random() < 0.5
-        if secret:
+        secret, named = make.random() < 0.5, make.random() < 0.4
+        if secret and named:  # passwords and keys that only their name gives away
+            value = make.choice([
+                lambda: draw(letters, 6, 15), lambda: draw(letters + "-_!@#$%&*", 7, 20), lambda: draw(string.ascii_letters, 16, 48),
+                lambda: draw(string.ascii_lowercase, 5, 40), lambda: draw(string.ascii_uppercase, 16, 40),
+                lambda: draw(string.ascii_lowercase, 4, 8) + draw(string.digits, 1, 4) + make.choice(["", "!", "-" + draw(letters, 2, 4)]),
+                lambda: word().title() + draw(string.digits, 2, 4) + make.choice("!#$*")])()
+            plain = value.isalpha() and value.islower() and len(value) < 16
+            before = prose() + make.choice([quoted, setting] if plain else [quoted, setting, assigned])(secret_names)
+        elif named:  # code, placeholders and prose after the name of a secret
+            value, before = make.choice([
+                lambda: (make.choice(["None", "null", "true", "false", "string", "undefined", "required", "optional"]), assigned(secret_names)),
+                lambda: (make.choice("_.").join([word() for _ in range(make.randint(1, 3))]), assigned(secret_names)),
+                lambda: (word() + "." + word() + make.choice(["()", "(" + word(), "[" + word()]), make.choice(secret_names) + make.choice([" = ", "="])),
+                lambda: (word() + "_" + draw(string.ascii_lowercase, 3, 8) + "(", make.choice(secret_names) + " = "),
+                lambda: (make.choice(["${%s}", "{{%s}}", "<%s>", "$%s", "%%%s%%"]) % make.choice(secret_names).upper(), assigned(secret_names)),
+                lambda: (make.choice("xX*.") * make.randint(4, 15), assigned(secret_names)),
+                lambda: (make.choice(["your", "my", "change", "example"]) + make.choice(["-", "_", ""]) + make.choice(secret_names), assigned(secret_names)),
+                lambda: (draw(string.ascii_lowercase, 4, 11), make.choice(secret_names) + ": ")])()
+            before = prose() + before
+        elif secret:
             value = make.choice([
                 lambda: draw(hexes, 32, 64), lambda: draw(letters, 20, 64), lambda: draw(letters + "+/", 24, 88) + "=",
                 lambda: draw(hexes.upper(), 32, 64), lambda: draw("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 16, 32),
@@ -146,19 +178,29 @@ def fit_secret_forest(findings: DataFrame, trees: int = 40, seed: int = 1) -> Fo
     return Forest(RandomForestClassifier(numTrees=trees, maxDepth=10, seed=seed).fit(known))
 
 
-def _candidates(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and rows of long runs of token characters that hold a digit."""
+def _candidates(data: np.ndarray, bounds: np.ndarray, whole: bytes) -> list[tuple[int, int, int]]:
+    """Start, end and row of values after the name of a secret, and of other long runs that hold a digit."""
+    found = [(*match.span(match.lastindex), r) for r, (first, last) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
+             for match in _NAMED.finditer(whole, first, last)]
+    found = [(a, b, r) for a, b, r in found if b - a >= LEAST_NAMED]
+    named_starts, named_ends = [a for a, _, _ in found], [b for _, b, _ in found]
     starts, ends, rows = text.words(data, bounds, _TOKEN_BYTES)
     row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     digits = np.concatenate(([0], np.cumsum(_IS_DIGIT[data])))
     chosen = (ends - starts >= LEAST_LENGTH) & (digits[ends] > digits[starts])
-    return starts[chosen], ends[chosen], row[chosen]
+    for a, b, r in zip(starts[chosen].tolist(), ends[chosen].tolist(), row[chosen].tolist()):
+        names = _NAMES.match(whole, a, b)
+        a = names.end() if names else a
+        before = bisect_left(named_starts, b) - 1
+        if b - a >= LEAST_LENGTH and digits[b] > digits[a] and (before < 0 or named_ends[before] <= a):
+            found.append((a, b, r))
+    return sorted(found)
 
 
 def _judged(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch, data, bounds in text.slices(batches):
         whole = data.tobytes()
-        starts, ends, row = _candidates(data, bounds)
+        starts, ends, row = np.array(_candidates(data, bounds, whole), int).reshape(-1, 3).T
         read = lambda a, b: whole[a:b].decode(errors="ignore")
         found = [features(read(max(a - BESIDE, bounds[r]), a), read(a, b), read(b, min(b + 8, bounds[r + 1])))
                  for a, b, r in zip(starts, ends, row)]
@@ -177,7 +219,7 @@ def find_secrets(documents: DataFrame, forest: Forest, least: float = 0.5) -> Da
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].take(pa.array(row[yes])), pa.array(starts[yes] - bounds[row[yes]]),
                 pa.array(ends[yes] - bounds[row[yes]]),
-                pa.array([whole[a:a + 4].decode() for a in starts[yes]], pa.string()), pa.array(score[yes])],
+                pa.array([whole[a:b].decode()[:4] for a, b in zip(starts[yes], ends[yes])], pa.string()), pa.array(score[yes])],
                 ["doc_id", "first", "last", "shown", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(
