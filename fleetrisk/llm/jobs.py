@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrisk.llm.decontamination import find_benchmark_passages
+from fleetrisk.llm.fingerprints import similar_fingerprints
 from fleetrisk.llm.license_scan import scan_licenses
 from fleetrisk.llm.mixing import document_sizes, mix_sources
 from fleetrisk.llm.near_duplicates import near_duplicates
@@ -66,3 +67,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document, by a forest fitted to example findings."""
     return find_secrets(read_table(spark, data_dir, "documents"), fit_secret_forest(example_findings(spark)))
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document, and the group of similar ones that it belongs to."""
+    return similar_fingerprints(read_table(spark, data_dir, "documents"))

@@ -7,12 +7,14 @@ Null texts count as empty.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Bytes of text handled at once; a longer single document is handled alone.
 SLICE_BYTES = 512 << 10
@@ -139,3 +141,32 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int = 5) -> list[n
         else:
             sets.append(np.zeros(0, np.uint64))
     return sets
+
+
+def joined_sha256(rows: DataFrame, key: str, order: str, part: str, separator: str) -> DataFrame:
+    """SHA-256 of each key's parts in order, joined by a separator, as (key, sha256).
+
+    Parts are hashed as they stream by, so a key's joined text is never held.
+    """
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, running, names = None, None, [key, "sha256"]
+        for batch in batches:
+            done = []
+            for value, group in groupby(zip(batch[key].to_pylist(), batch[part].to_pylist()), lambda row: row[0]):
+                if running and value != now:
+                    done.append((now, running.hexdigest()))
+                    running = None
+                now = value
+                for _, text in group:
+                    if running:
+                        running.update(separator.encode())
+                    else:
+                        running = hashlib.sha256()
+                    running.update(text.encode())
+            kind = batch.schema.field(key).type
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in done], kind), pa.array([d for _, d in done], pa.string())], names)
+        if running:
+            yield pa.RecordBatch.from_arrays([pa.array([now], kind), pa.array([running.hexdigest()])], names)
+
+    return rows.select(key, order, part).repartition(key).sortWithinPartitions(key, order).mapInArrow(
+        digest, f"{key} {rows.schema[key].dataType.simpleString()}, sha256 string")
