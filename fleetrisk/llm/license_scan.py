@@ -8,9 +8,10 @@ the same or a higher priority is dropped, so "GNU Lesser General Public License"
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -129,19 +130,24 @@ def license_rules() -> list[Rule]:
 
 
 def detect(rules: list[Rule], words: bytes) -> list[tuple[int, int, Rule]]:
-    """Detections in words joined by single spaces, without those inside an equal or stronger one."""
+    """Detections in words joined by single spaces, without those inside an equal or stronger one.
+
+    Rules come strongest first. `firsts` and `lasts` hold the outermost detections so far, both ascending,
+    so the widest one that begins before another is found by bisection.
+    """
     kept: list[tuple[int, int, Rule]] = []
-    for rule in rules:
-        if rule.keyword not in words:
-            continue
-        for match in rule.pattern.finditer(words):
-            first, last = match.span()
-            inside = [k for k in kept if k[0] <= first and last <= k[1]]
-            if not inside:
-                kept = [k for k in kept if not (first <= k[0] and k[1] <= last
-                                                and k[2].priority <= rule.priority)]
-                kept.append((first, last, rule))
-    return sorted(kept, key=lambda k: k[:2])
+    firsts: list[int] = []
+    lasts: list[int] = []
+    for _, equals in groupby(rules, key=lambda rule: rule.priority):
+        found = [(*match.span(), rule) for rule in equals if rule.keyword in words for match in rule.pattern.finditer(words)]
+        for first, last, rule in sorted(found, key=lambda d: (d[0], -d[1])):
+            at = bisect_right(firsts, first)
+            if at and lasts[at - 1] >= last:
+                continue
+            kept.append((first, last, rule))
+            begin, end = bisect_left(firsts, first), bisect_right(lasts, last)
+            firsts[begin:max(begin, end)], lasts[begin:max(begin, end)] = [first], [last]
+    return sorted(kept, key=lambda d: d[:2])
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:

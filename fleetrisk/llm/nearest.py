@@ -83,7 +83,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     `vectors` holds vec_id and embedding; other columns are ignored. Queries are the rows that meet
     `is_query`. Returns query_id, rank (from 1), vec_id and score (the distance), ties to the smaller
     vec_id. Null and zero vectors and those with null or non-finite components take no part, and
-    vectors are only compared with others of their length. Fewer candidates give fewer rows.
+    vectors are only compared with others of their length. Repeated rows count once. Fewer candidates give
+    fewer rows.
 
     Vectors are dealt to trees of about `BLOCK_ROWS`; each tree is searched by blocks of queries,
     and only its k best per query leave the task.
@@ -94,7 +95,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     usable = (F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (
         F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     clean = vectors.filter(F.col("vec_id").isNotNull() & usable).select(
-        "vec_id", value.alias("embedding"), F.size("embedding").alias("length"), is_query.alias("is_query")).checkpoint()
+        "vec_id", value.alias("embedding"), F.size("embedding").alias("length"), is_query.alias("is_query")).dropDuplicates(
+            ["vec_id", "embedding"]).checkpoint()
     blocks = max(1, -(-clean.count() // BLOCK_ROWS))
     groups = max(1, -(-clean.filter("is_query").count() // QUERY_ROWS))
 

@@ -133,6 +133,15 @@ def fit_quality(documents: DataFrame, labels: DataFrame, learn_from: Column | No
                         float(np.log(counts[1] / counts[0])), softness)
 
 
+def drop_poor(documents: DataFrame, model: QualityModel | None, least: float) -> DataFrame:
+    """Documents without those that score under `least`; all columns stay. Without a model all stay."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, bounds in text.slices(batches):
+            yield batch.filter(pa.array(model.score(text_statistics(data, bounds)) >= least))
+
+    return documents.mapInArrow(keep, documents.schema) if model else documents
+
+
 def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:
     """Add `score`, from 0 to 1, to documents that hold a text.
 

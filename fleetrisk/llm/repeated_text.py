@@ -280,7 +280,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _join_by_document(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Join on doc_id and version, without moving texts that are already dealt out by doc_id."""
     found = found.withColumnsRenamed({"doc_id": "found_id", "version": "found_version"})
-    same_text = F.col("version") - F.col("found_version") == 0
+    # not written as an equality, which would make the version part of the shuffle's key
+    same_text = (F.col("version") <= F.col("found_version")) & (F.col("version") >= F.col("found_version"))
     return texts.join(found, (F.col("doc_id") == F.col("found_id")) & same_text, how).drop("found_id", "found_version")
 
 

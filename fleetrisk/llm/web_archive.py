@@ -11,6 +11,7 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import struct
 import uuid
 import zipfile
@@ -31,6 +32,11 @@ PACKAGE_BYTES = 256 << 20
 REVISIT_BYTES = 1000
 
 
+def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder that Spark names; Arrow knows its S3 schemes as s3."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+
+
 def _record(page: dict, captured: str) -> bytes:
     """One compressed record: a response with its payload, or a revisit that names the response."""
     body = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -68,7 +74,7 @@ def write_packages(pages: DataFrame, folder: str, captured: str = "1970-01-01T00
                               F.lit(False)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _file_system(folder)
         store.create_dir(root, recursive=True)
         pages_ = (page for batch in batches for k in range(0, batch.num_rows, 100)
                   for page in batch.slice(k, 100).to_pylist())
@@ -152,7 +158,7 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
     match its digest raises an error.
     """
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = fs.FileSystem.from_uri(folder)[0]
+        store = _file_system(folder)[0]
         for path in (p for batch in batches for p in batch["path"].to_pylist()):
             with store.open_input_file(path) as file:
                 members = zip_members(lambda at, count: file.read_at(count, at), file.size())
@@ -165,7 +171,7 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
     page = lambda uri: int(uri[10:-1]) if uri and uri[10:-1] != "None" else None
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path, file = fs.FileSystem.from_uri(folder)[0], None, None
+        store, path, file = _file_system(folder)[0], None, None
         for batch in batches:
             for k in range(0, batch.num_rows, 200):
                 out = []

@@ -63,6 +63,13 @@ def test_nearest_neighbours_recall(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(k, [1.0 * k, 1.0]) for k in range(12)] + [(0, [0.0, 1.0])] * 2 + [(3, [3.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in got] == [(k, k) for k in range(1, 11)]
+
+
 def test_archived_pages_come_back(spark):
     long = "<p>é</p>" * 200
     html = {1: long, 2: "short", 3: "short", 4: None, 5: long, 6: "", 7: long, 8: "x" * 300_000}
