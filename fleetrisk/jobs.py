@@ -18,8 +18,10 @@ from fleetrisk.operators import (
     changepoint,
     diagnostics,
     dimensions,
+    driving_modes,
     extracts,
     facts,
+    known_regressions,
     metrics,
     profile,
     quality,
@@ -29,8 +31,9 @@ from fleetrisk.operators import (
     survival,
     views,
 )
-from fleetrisk.plans import daily_run, exports, ingest, warehouse
+from fleetrisk.plans import daily_run, episodes, exports, ingest, uploads, warehouse
 from fleetrisk.plans.storage import append_new_keys, stored
+from fleetrisk.sources.schemas import RECORD_TYPES
 from fleetrisk.sources.tables import (
     DEFAULT_AS_OF,
     DEFAULT_CUTOFF,
@@ -524,3 +527,64 @@ def driver_safety_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.upload_delay_profile(_t(spark, data_dir).staging())
+
+
+# Known regressions, driving modes and firmware ------------------------------------------
+
+FIRST_RUN_DATE = dt.date(2025, 3, 3)
+
+
+def _affected(t: Telemetry) -> DataFrame:
+    versions = dimensions.vehicle_scd2_merge(t.table("vehicle_updates"))
+    return known_regressions.affected_vehicles(t.table("known_regressions"), versions, FIRST_RUN_DATE, DEFAULT_AS_OF)
+
+
+def mode_hazard_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return driving_modes.mode_hazard_rates(t.clean_trips, t.clean_transitions, t.clean_events)
+
+
+def dim_event_types_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.dim_event_types_unique(_t(spark, data_dir).clean_events)
+
+
+def survival_by_firmware(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return survival.survival_by_firmware(
+        t.fact_trip_safety, dimensions.vehicle_scd2_merge(t.table("vehicle_updates")), DEFAULT_AS_OF)
+
+
+def vehicle_changepoint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return known_regressions.vehicle_changepoint_sensitivity(_detected(t), _affected(t), t.table("regression_windows"))
+
+
+def detection_delay_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detection of each known regression by daily runs over the whole span of the data."""
+    t = _t(spark, data_dir)
+    daily = changepoint.daily_hazard_series(
+        t.fact_trip_safety, DEFAULT_AS_OF, (DEFAULT_AS_OF - FIRST_RUN_DATE).days + changepoint.LOOKBACK_DAYS)
+    return known_regressions.detection_delay_replay(
+        daily, _affected(t), t.table("regression_windows"), FIRST_RUN_DATE, DEFAULT_AS_OF)
+
+
+def resolve_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the regression episodes of the data, then close those whose hazard has fallen again."""
+    facts = fact_trip_safety(spark, data_dir)
+    path = new_run_dir(spark, "episodes")
+    recorded = episodes.update_episodes(spark, facts, path, DEFAULT_AS_OF, DEFAULT_RUN_TIMESTAMP).select(*episodes.KEYS)
+    return episodes.update_episodes(spark, facts, path, DEFAULT_AS_OF, DEFAULT_RUN_TIMESTAMP).join(
+        recorded, episodes.KEYS, "left_semi").select(
+        "regression_id", "vehicle_id", "regression_start_timestamp", "regression_end_timestamp",
+        "regression_duration_hours", "is_resolved", "resolution_timestamp")
+
+
+def load_upload_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the staging tables as uploads in both formats, and load each into staging tables of its own."""
+    root, found = new_run_dir(spark, "uploads"), []
+    for name, write in (("jsonl", exports.write_jsonl), ("csv", uploads.write_csv)):
+        for table, rows in _t(spark, data_dir).staging().items():
+            write(rows, f"{root}/{name}/{RECORD_TYPES[table]}")
+        found.append(uploads.load_upload_directory(spark, f"{root}/{name}", f"{root}/{name}-loaded").select(
+            F.lit(name).alias("format"), "record_type", "rows_loaded", "rows_rejected"))
+    return found[0].unionByName(found[1])

@@ -28,7 +28,7 @@ import json
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.functions.columns import midnight_utc, run_id, ts_literal
@@ -279,6 +279,51 @@ def changepoint_detect(series: DataFrame) -> DataFrame:
     )
 
 
+def is_regression(min_ratio: float | Column = 1.5, interval_rule: bool | Column = True) -> Column:
+    """A detected change to a rate more than `min_ratio` times higher, whose interval may have to exclude 1."""
+    ratio, rule = (x if isinstance(x, Column) else F.lit(x) for x in (min_ratio, interval_rule))
+    return (F.col("changepoint_detected") & (F.col("hazard_ratio") > ratio)
+            & (~rule | (F.col("hazard_ratio_lower_ci") > 1.0)))
+
+
+def changepoint_replay(series: DataFrame, first: dt.date, last: dt.date, lookback_days: int = LOOKBACK_DAYS,
+                       min_points: int = MIN_VEHICLE_POINTS) -> DataFrame:
+    """Change-point summaries as they would have been on each run date from `first` through `last`.
+
+    `series` holds series_id, date_key, events and exposure of all dates. Each series is read once: the rows of a
+    run date's lookback are a stretch of it, and run dates with the same stretch share one summary. Returns
+    series_id, run_date (the first of those that share it) and the columns of `changepoint_detect` that verdicts need.
+    Vehicle series need `min_points` rows in the lookback.
+    """
+    days = np.arange(np.datetime64(first), np.datetime64(last) + 1)
+
+    def replay(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("date_key")
+        dates = rows["date_key"].to_numpy().astype("datetime64[D]")
+        events, exposure = rows["events"].to_numpy(), rows["exposure"].to_numpy()
+        name, found, before = rows["series_id"].iloc[0], [], None
+        stretches = zip(np.searchsorted(dates, days - lookback_days), np.searchsorted(dates, days, side="right"))
+        for day, stretch in zip(days, stretches):
+            begin, end = stretch
+            if stretch == before:
+                continue
+            before = stretch
+            enough = end - begin >= (2 if name == AGGREGATE else min_points)
+            result = series_posterior(events[begin:end], exposure[begin:end]) if enough else None
+            if result:
+                found.append((name, day.item(), dates[begin + result["mode_tau"]].item(), result["p_change"] > DETECTION_THRESHOLD,
+                              result["ratio"], result["lower"]))
+            else:
+                found.append((name, day.item(), None, False, None, None))
+        return pd.DataFrame(found, columns=[c.split()[0] for c in schema.split(", ")])
+
+    schema = ("series_id string, run_date date, changepoint_date date, changepoint_detected boolean, hazard_ratio double, "
+              "hazard_ratio_lower_ci double")
+    spread = 2 * series.sparkSession.sparkContext.defaultParallelism
+    return series.select("series_id", "date_key", "events", "exposure").repartition(spread, "series_id").groupBy(
+        "series_id").applyInPandas(replay, schema)
+
+
 def changepoint_outputs(detected: DataFrame, run_timestamp: dt.datetime) -> DataFrame:
     """Model output rows of one run (from `changepoint_detect_with_checks`)."""
     run_date = run_timestamp.astimezone(dt.timezone.utc).date()
@@ -300,8 +345,7 @@ def changepoint_outputs(detected: DataFrame, run_timestamp: dt.datetime) -> Data
 def regression_verdict(detected: DataFrame) -> DataFrame:
     """'regression' for a detected change with ratio > 1.5 whose interval excludes 1."""
     verdict = (
-        F.when(F.col("changepoint_detected") & (F.col("hazard_ratio") > 1.5)
-               & (F.col("hazard_ratio_lower_ci") > 1.0), F.lit("regression"))
+        F.when(is_regression(), F.lit("regression"))
         .when(F.col("hazard_ratio") < 1.0, F.lit("improvement"))
         .otherwise(F.lit("none"))
     )

@@ -245,3 +245,34 @@ DIM_TIME_SQL = FACT_CTES + DIM_TIME_SQL_TAIL
 DIM_VEHICLES_SQL = FACT_CTES + DIM_VEHICLES_SQL_TAIL
 DIM_DRIVERS_SQL = FACT_CTES + DIM_DRIVERS_SQL_TAIL
 DIM_EVENT_TYPES_SQL = FACT_CTES + DIM_EVENT_TYPES_SQL_TAIL
+
+
+def dim_event_types_unique(clean_events: DataFrame) -> DataFrame:
+    """One row per event type, with the attributes that most of its clean events have and their number.
+
+    Joining events to it counts each of them once. Of equally frequent attributes the first in sorted order are taken.
+    """
+    attributes = ["event_category", "event_severity", "is_rare_event", "description"]
+    combinations = clean_events.select(
+        "event_type", "event_category", "event_severity", rare_flag().alias("is_rare_event"),
+        F.col("event_description").alias("description")).groupBy("event_type", *attributes).agg(F.count(F.lit(1)).alias("events"))
+    best = F.min(F.struct((-F.col("events")).alias("rank"), *attributes))  # nulls sort first in a struct
+    return combinations.groupBy("event_type").agg(best.alias("best"), F.sum("events").alias("event_count")).select(
+        F.col("event_type").alias("event_type_key"), "event_type", "best.event_category", "best.event_severity",
+        (F.col("best.event_severity") == "critical").alias("is_critical"), "best.is_rare_event", "best.description", "event_count")
+
+
+DIM_EVENT_TYPES_UNIQUE_SQL = FACT_CTES + """,
+combinations AS (
+  SELECT event_type, event_category, event_severity, (starts_with(event_type, 'RARE') OR fault_code = 'RARE_FAULT') AS is_rare_event,
+         event_description AS description, count(*) AS events
+  FROM clean_events GROUP BY ALL),
+ranked AS (
+  SELECT *, sum(events) OVER (PARTITION BY event_type) AS event_count,
+         row_number() OVER (PARTITION BY event_type ORDER BY events DESC, event_category NULLS FIRST,
+                            event_severity NULLS FIRST, is_rare_event NULLS FIRST, description NULLS FIRST) AS k
+  FROM combinations)
+SELECT event_type AS event_type_key, event_type, event_category, event_severity, event_severity = 'critical' AS is_critical,
+       is_rare_event, description, CAST(event_count AS BIGINT) AS event_count
+FROM ranked WHERE k = 1
+"""

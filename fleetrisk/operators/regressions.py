@@ -15,7 +15,7 @@ from fleetrisk.functions.columns import (
     utc_date,
     whole_hours_between,
 )
-from fleetrisk.operators.changepoint import AGGREGATE, regression_verdict
+from fleetrisk.operators.changepoint import AGGREGATE, changepoint_detect, regression_verdict
 from fleetrisk.operators.facts import FACT_CTES
 from fleetrisk.operators.quality import data_completeness, landing_date
 from fleetrisk.sources.tables import scratch_root
@@ -82,6 +82,34 @@ def fact_safety_regressions(detected: DataFrame, facts: DataFrame, run_timestamp
     )
 
 
+def resolve_regressions(episodes: DataFrame, series: DataFrame, run_timestamp: dt.datetime) -> DataFrame:
+    """Episodes, with those closed whose hazard has fallen again.
+
+    The series of each open episode (of `changepoint_series`) from its start date on is searched for another change.
+    If one is detected, to a lower rate and with an interval below 1, the episode ended at that change. All other
+    columns, and episodes that are closed already, stay as they are.
+    """
+    open_ones = episodes.filter(~F.coalesce("is_resolved", F.lit(False))).select(
+        F.col("vehicle_id").alias("owner"), utc_date("regression_start_timestamp").alias("since"),
+        F.concat_ws(" ", "vehicle_id", F.unix_micros("regression_start_timestamp").cast("string")).alias("episode"))
+    after = series.join(open_ones, (F.col("series_id") == F.col("owner")) & (F.col("date_key") >= F.col("since"))).drop("series_id")
+    order = Window.partitionBy("episode").orderBy("date_key")
+    after = after.withColumn("idx", F.row_number().over(order).cast("long") - 1).withColumnRenamed("episode", "series_id").select(
+        *series.columns)
+    ended = changepoint_detect(after).filter(
+        F.col("changepoint_detected") & (F.col("hazard_ratio") < 1.0) & (F.col("hazard_ratio_upper_ci") < 1.0)).select(
+        F.col("series_id").alias("episode"), F.col("changepoint_timestamp").alias("ended"))
+    key = F.concat_ws(" ", "vehicle_id", F.unix_micros("regression_start_timestamp").cast("string"))
+    closes = F.col("ended").isNotNull()
+    hours = whole_hours_between("regression_start_timestamp", "ended").cast("double")
+    return episodes.withColumn("episode", key).join(ended, "episode", "left").withColumns({
+        "regression_end_timestamp": F.coalesce("ended", "regression_end_timestamp"),
+        "regression_duration_hours": F.when(closes, hours).otherwise(F.col("regression_duration_hours")),
+        "is_resolved": closes | F.coalesce("is_resolved", F.lit(False)),
+        "resolution_timestamp": F.when(closes, ts_literal(run_timestamp)).otherwise(F.col("resolution_timestamp")),
+    }).select(*episodes.columns)
+
+
 def regression_alerts(outputs: DataFrame, detected: DataFrame, run_timestamp: dt.datetime
                       ) -> DataFrame:
     """One 'regression_detected' alert per confirmed change, numbered by vehicle id.

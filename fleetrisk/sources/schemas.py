@@ -92,6 +92,11 @@ FACT_SAFETY_REGRESSIONS = (
     "resolution_timestamp TIMESTAMP, load_timestamp TIMESTAMP"
 )
 
+KNOWN_REGRESSIONS = (
+    "report_id BIGINT, vehicle_id STRING, firmware_version STRING, start_timestamp TIMESTAMP, "
+    "end_timestamp TIMESTAMP, label STRING"
+)
+
 SOURCE_TABLES = {
     "staging_trips": STAGING_TRIPS,
     "staging_events": STAGING_EVENTS,
@@ -100,6 +105,7 @@ SOURCE_TABLES = {
     "upload_manifests": UPLOAD_MANIFESTS,
     "metric_targets": METRIC_TARGETS,
     "regression_windows": REGRESSION_WINDOWS,
+    "known_regressions": KNOWN_REGRESSIONS,
 }
 
 RESULT_TABLES = {

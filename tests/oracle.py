@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["staging_trips", "staging_events", "staging_mode_transitions", "vehicle_updates",
-          "upload_manifests", "metric_targets", "regression_windows"]
+          "upload_manifests", "metric_targets", "regression_windows", "known_regressions"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,6 +6,7 @@ from fleetrisk import jobs
 from fleetrisk.operators import (
     changepoint,
     dimensions,
+    driving_modes,
     extracts,
     facts,
     metrics,
@@ -61,6 +62,8 @@ CASES = {
     "extract_rare_events": (jobs.extract_rare_events, extracts.EXTRACT_RARE_EVENTS_SQL),
     "driver_safety_performance": (jobs.driver_safety_performance,
                                   views.DRIVER_SAFETY_PERFORMANCE_SQL),
+    "mode_hazard_rates": (jobs.mode_hazard_rates, driving_modes.MODE_HAZARD_RATES_SQL),
+    "dim_event_types_unique": (jobs.dim_event_types_unique, dimensions.DIM_EVENT_TYPES_UNIQUE_SQL),
     "upload_delay_profile": (jobs.upload_delay_profile, quality.UPLOAD_DELAY_PROFILE_SQL),
 }
 
