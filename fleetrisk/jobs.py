@@ -570,11 +570,8 @@ def detection_delay_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the regression episodes of the data, then close those whose hazard has fallen again."""
-    facts = fact_trip_safety(spark, data_dir)
-    path = new_run_dir(spark, "episodes")
-    recorded = episodes.update_episodes(spark, facts, path, DEFAULT_AS_OF, DEFAULT_RUN_TIMESTAMP).select(*episodes.KEYS)
-    return episodes.update_episodes(spark, facts, path, DEFAULT_AS_OF, DEFAULT_RUN_TIMESTAMP).join(
-        recorded, episodes.KEYS, "left_semi").select(
+    return episodes.resolved_episodes(
+        spark, fact_trip_safety(spark, data_dir), new_run_dir(spark, "episodes"), DEFAULT_AS_OF, DEFAULT_RUN_TIMESTAMP).select(
         "regression_id", "vehicle_id", "regression_start_timestamp", "regression_end_timestamp",
         "regression_duration_hours", "is_resolved", "resolution_timestamp")
 

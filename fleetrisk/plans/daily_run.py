@@ -21,8 +21,9 @@ from fleetrisk.operators import changepoint, dimensions, regressions, sampling,
 from fleetrisk.operators.quality import day_has_trips, landing_date
 from fleetrisk.operators.staging import clean_rows
 from fleetrisk.plans import exports, ingest, warehouse
-from fleetrisk.plans.storage import append_new_keys, read_or_none, row_counts
-from fleetrisk.sources.schemas import ALERTS, FACT_SAFETY_REGRESSIONS
+from fleetrisk.plans.episodes import update_episodes
+from fleetrisk.plans.storage import current_path, read_or_none, row_counts
+from fleetrisk.sources.schemas import ALERTS
 from fleetrisk.sources.tables import scratch_root
 
 
@@ -110,12 +111,26 @@ def ingest_up_to(spark: SparkSession, landed: dict[str, DataFrame], root: str,
     ingest.ingest_landing_days(spark, landed, root, sorted(r.d for r in days.collect())).collect()
 
 
-def last_complete_build(spark: SparkSession, root: str, run_date: dt.date) -> dt.date | None:
-    """The latest day before run_date whose run finished, or None."""
-    builds = read_or_none(spark, os.path.join(root, "finished_runs"), "run_date date")
-    if builds is None:
-        return None
-    return builds.filter(F.col("run_date") < F.lit(run_date)).agg(F.max("run_date")).first()[0]
+def build_facts(spark: SparkSession, staging: dict[str, DataFrame], root: str, run_timestamp: dt.datetime) -> None:
+    """Load the star schema, and build anew what files that the facts don't know yet change in it.
+
+    The files are noted once the facts hold them. So those of a run that failed, and files that arrive late in an
+    old landing folder, are applied by the next run whatever their ingestion times are.
+    """
+    noted = os.path.join(root, "built_files")
+    files = reduce(DataFrame.union, (df.select("source_file") for df in staging.values())).distinct().checkpoint()
+    built = read_or_none(spark, noted, "source_file string")
+    built = spark.createDataFrame([], "source_file string") if built is None else built.distinct().checkpoint()
+    new = files.join(built, "source_file", "left_anti")
+    first_load = read_or_none(spark, os.path.join(root, "fact_trip_safety")) is None
+    if not first_load and new.isEmpty():
+        return
+    star = warehouse.build_star(staging, run_timestamp)
+    star |= {name: star[name].checkpoint() for name in ("fact_trip_safety", "fact_events")}
+    warehouse.load_star_schema(spark, staging, root, run_timestamp, star).collect()
+    if not first_load:
+        warehouse.rebuild_late_partitions(spark, staging, root, None, run_timestamp, built, star).collect()
+    new.write.mode("append").parquet(noted)
 
 
 def daily_safety_run(spark: SparkSession, landed: dict[str, DataFrame],
@@ -130,15 +145,7 @@ def daily_safety_run(spark: SparkSession, landed: dict[str, DataFrame],
     if not day_has_trips(clean_rows(staging["staging_trips"], "staging_trips"), run_date):
         return spark.createDataFrame([], "table_name string, row_count long")
 
-    # Uploads since the last finished run can change facts of any day. Facts left by
-    # runs that never finished are rebuilt from all uploads.
-    first_load = read_or_none(spark, os.path.join(root, "fact_trip_safety")) is None
-    since = last_complete_build(spark, root, run_date) or dt.date(1970, 1, 1)
-    warehouse.load_star_schema(spark, staging, root, run_timestamp).collect()
-    if not first_load:
-        warehouse.rebuild_late_partitions(
-            spark, staging, root, dt.datetime.combine(since, dt.time(), tzinfo=dt.timezone.utc),
-            run_timestamp).collect()
+    build_facts(spark, staging, root, run_timestamp)
     versions = dimensions.vehicle_scd2_merge(lookups["vehicle_updates"])
     dimensions.write_dimension_snapshot(versions, os.path.join(root, "dim_vehicle_versions"),
                                         run_timestamp)
@@ -146,10 +153,7 @@ def daily_safety_run(spark: SparkSession, landed: dict[str, DataFrame],
     facts = spark.read.parquet(os.path.join(root, "fact_trip_safety"))
     results = model_results(facts, run_date, run_timestamp)
     episodes_path = os.path.join(root, "fact_safety_regressions")
-    existing = read_or_none(spark, episodes_path, FACT_SAFETY_REGRESSIONS)
-    episodes = regressions.fact_safety_regressions(results["_detected"], facts, run_timestamp,
-                                                   existing)
-    append_new_keys(spark, episodes, episodes_path, ["vehicle_id", "regression_start_timestamp"])
+    update_episodes(spark, facts, episodes_path, run_date, run_timestamp)
 
     # completeness counts all delivered records, valid or not
     delivered = {table: df.filter(landing_date() <= F.lit(run_date + dt.timedelta(days=1)))
@@ -164,11 +168,9 @@ def daily_safety_run(spark: SparkSession, landed: dict[str, DataFrame],
     run_dir = os.path.join(root, "runs", run_date.isoformat())
     paths = write_result_files(results, run_dir)
     exports.publish_model_results(spark, paths, root).collect()
-    append_new_keys(spark, spark.createDataFrame([(run_date,)], "run_date date"),
-                    os.path.join(root, "finished_runs"), ["run_date"])
 
     tables = {name: os.path.join(root, name) for name in (
         "dim_time", "dim_vehicles", "dim_drivers", "dim_event_types", "fact_trip_safety",
-        "fact_events", "fact_safety_regressions", "model_changepoint_outputs",
+        "fact_events", "model_changepoint_outputs",
         "model_survival_outputs", "model_importance_sampling_results", "alerts")}
-    return row_counts(spark, tables)
+    return row_counts(spark, tables | {"fact_safety_regressions": current_path(spark, episodes_path)})

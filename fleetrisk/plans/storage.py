@@ -58,11 +58,19 @@ def stored(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[s
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def _latest_version(spark: SparkSession, path: str) -> int:
+    versions = read_or_none(spark, f"{path}/versions", "version long")
+    return (versions.agg(F.max("version")).first()[0] if versions is not None else None) or 0
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """Folder of the current version of a table written by `replace_table`."""
+    return f"{path}/rows/{_latest_version(spark, path)}"
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The current version of a table written by `replace_table`, or None before the first."""
-    versions = read_or_none(spark, f"{path}/versions", "version long")
-    latest = versions.agg(F.max("version")).first()[0] if versions is not None else None
-    return None if latest is None else spark.read.parquet(f"{path}/rows/{latest}")
+    return spark.read.parquet(current_path(spark, path)) if _latest_version(spark, path) else None
 
 
 def replace_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -71,8 +79,7 @@ def replace_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     The rows become a new version in a folder of its own. Readers see it once it is complete, as its number is
     noted last. A version that a lost job left half-written is never noted and gets overwritten.
     """
-    versions = read_or_none(spark, f"{path}/versions", "version long")
-    latest = (versions.agg(F.max("version")).first()[0] if versions is not None else None) or 0
+    latest = _latest_version(spark, path)
     rows.write.mode("overwrite").parquet(f"{path}/rows/{latest + 1}")
     spark.createDataFrame([(latest + 1,)], "version long").coalesce(1).write.mode("append").parquet(f"{path}/versions")
     return spark.read.parquet(f"{path}/rows/{latest + 1}")

@@ -191,3 +191,16 @@ def test_quartiles_of_mostly_equal_values(spark):
             at = q * (len(vs) - 1)
             low, high = sorted(vs)[int(at)], sorted(vs)[-int(-at // 1)]
             assert got[name, q] == low + (high - low) * (at - int(at))
+
+
+def test_late_file_with_old_ingestion_times_reaches_the_facts(spark):
+    from fleetrisk.plans.daily_run import build_facts
+
+    t, root = Telemetry(spark, sf_dir("odd")), tempfile.mkdtemp(prefix="late-")
+    day = t.events.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").first().source_file
+    early = {name: df.filter(F.col("source_file") != day) for name, df in t.staging().items()}
+    for staging in (early, t.staging(), t.staging()):
+        build_facts(spark, staging, root, DEFAULT_RUN_TIMESTAMP)
+        full = warehouse.build_star(staging, DEFAULT_RUN_TIMESTAMP)
+        for name in ("fact_trip_safety", "fact_events"):
+            assert _rows(spark.read.parquet(os.path.join(root, name)), ("load_timestamp",)) == _rows(full[name], ("load_timestamp",))
