@@ -31,7 +31,7 @@ from fleetrisk.operators import (
     survival,
     views,
 )
-from fleetrisk.plans import daily_run, episodes, exports, ingest, uploads, warehouse
+from fleetrisk.plans import daily_run, episodes, experiments, exports, ingest, uploads, warehouse
 from fleetrisk.plans.storage import append_new_keys, stored
 from fleetrisk.sources.schemas import RECORD_TYPES
 from fleetrisk.sources.tables import (
@@ -380,6 +380,15 @@ def sampling_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.record_results(spark, results, "model_importance_sampling_results", new_run_dir(spark, "sampling"))
 
 
+EXPERIMENT_DATES = [dt.date(2025, 5, 11), dt.date(2025, 5, 18), dt.date(2025, 5, 25), DEFAULT_AS_OF]
+
+
+def sampling_experiment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The experiment's results on four run dates, a week apart."""
+    return experiments.sampling_experiment_history(
+        spark, fact_trip_safety(spark, data_dir), new_run_dir(spark, "experiments"), EXPERIMENT_DATES)
+
+
 # Dashboard extracts ----------------------------------------------------------------
 
 def extract_fleet_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -315,18 +317,28 @@ def first_detection_delay(scored: DataFrame) -> DataFrame:
                          .alias("mttd_hours"))
 
 
-def compare_sampling_methods(features: DataFrame, seed: int = SEED,
-                             methods: list[str] = METHODS) -> DataFrame:
-    """One detector per sampling method on one shared split; metrics per method."""
+def scored_by_method(features: DataFrame, seed: int = SEED, methods: list[str] = METHODS
+                     ) -> tuple[int, dict[str, DataFrame]]:
+    """Training rows, and the test rows scored by one detector per sampling method, all on one split."""
     scratch_root(features.sparkSession)
     split = stratified_split(features, seed=seed).checkpoint()
     train = split.filter(F.col("split") == "train").drop("split")
     train_rows = train.count()
     model = fit_propensity(train, seed) if any(m in ("importance", "adaptive") for m in methods) \
         else None
+    return train_rows, {method: rare_event_detector(split, method, seed, model).checkpoint() for method in methods}
+
+
+def compare_sampling_methods(features: DataFrame, seed: int = SEED,
+                             methods: list[str] = METHODS) -> DataFrame:
+    """One detector per sampling method on one shared split; metrics per method."""
+    return compare_scored(*scored_by_method(features, seed, methods))
+
+
+def compare_scored(train_rows: int, scores: dict[str, DataFrame]) -> DataFrame:
+    """Metrics of each method's scored test rows."""
     parts = []
-    for method in methods:
-        scored = rare_event_detector(split, method, seed, model).checkpoint()
+    for method, scored in scores.items():
         cm = confusion_metrics(scored)
         auc = roc_auc(scored).select("auc")
         delay = first_detection_delay(scored).select("mttd_hours")
@@ -342,6 +354,33 @@ def compare_sampling_methods(features: DataFrame, seed: int = SEED,
     return out
 
 
+def sign_test(gained: int, lost: int) -> float:
+    """Two-sided p-value of the exact sign test: chance of a split at least as uneven if both outcomes are equally likely.
+
+    The terms are added from the largest down; those too small to matter for a double are left out.
+    """
+    count, low = gained + lost, min(gained, lost)
+    terms = min(low + 1, 100 + 40 * math.isqrt(count))
+    log_choose = math.lgamma(count + 1) - math.lgamma(low + 1) - math.lgamma(count - low + 1)
+    k = low - np.arange(terms - 1)
+    logs = log_choose - count * math.log(2) + np.concatenate([[0.0], np.cumsum(np.log(k / (count - k + 1)))])
+    return min(1.0, 2 * float(np.exp(logs).sum()))
+
+
+def paired_hits(scores: dict[str, DataFrame], baseline: str = "uniform") -> DataFrame:
+    """Per method, the rare test trips that it detects and the baseline misses (gained), and the reverse (lost)."""
+    positives = lambda method, name: scores[method].filter("label = 1").select("trip_id", (F.col("prediction") == 1).alias(name))
+    base, parts = positives(baseline, "before"), []
+    for method in scores:
+        parts.append(positives(method, "now").join(base, "trip_id").agg(
+            F.count(F.lit(1)).alias("test_positives"), F.count_if(F.col("now") & ~F.col("before")).alias("gained"),
+            F.count_if(~F.col("now") & F.col("before")).alias("lost")).withColumn("sampling_method", F.lit(method)))
+    rows = [(r.sampling_method, r.test_positives, r.gained, r.lost, sign_test(r.gained, r.lost))
+            for r in reduce(DataFrame.unionByName, parts).collect()]
+    return scores[baseline].sparkSession.createDataFrame(
+        rows, "sampling_method string, test_positives long, gained long, lost long, p_value double")
+
+
 def improvement_vs_baseline(comparison: DataFrame, baseline: str = "uniform") -> DataFrame:
     """Sensitivity and delay gains of each method relative to the baseline method."""
     base = comparison.filter(F.col("sampling_method") == baseline).select(

@@ -1,7 +1,7 @@
 """Readers for landing folders of JSON-lines upload files.
 
-A landing folder holds one sub-folder per record type (`trips`, `events`,
-`transitions`), each with `.jsonl` or `.json` files. Every record type is read with its
+A landing folder holds, per record type (`trips`, `events`, `transitions`), a sub-folder with `.jsonl` or
+`.json` files, or such a file itself. Every record type is read with its
 fixed staging schema; a record that is not valid JSON either stops the read
 (`mode="FAILFAST"`) or is kept aside with its raw text (`mode="PERMISSIVE"`,
 column `_corrupt_record`) for quarantine. When a record carries no
@@ -38,14 +38,16 @@ def read_landing_folder(spark: SparkSession, folder: str, mode: str = "FAILFAST"
                         ) -> dict[str, DataFrame]:
     """Staging DataFrames of a landing folder, keyed by staging table name.
 
-    Record types whose sub-folder is missing are skipped.
+    Record types without files are skipped.
     """
     out = {}
     for table, kind in RECORD_TYPES.items():
-        path = os.path.join(folder, kind)
-        try:
-            out[table] = read_jsonl(spark, path, table, mode)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        for path in (os.path.join(folder, kind + ending) for ending in ("", ".jsonl", ".json")):
+            try:
+                rows = read_jsonl(spark, path, table, mode)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+            else:
+                out[table] = out[table].unionByName(rows) if table in out else rows
     return out

@@ -111,6 +111,10 @@ def test_landing_folder_reads_exported_jsonl(spark):
     landed = read_landing_folder(spark, out)
     assert set(landed) == set(t.staging())
     assert read_landing_folder(spark, os.path.join(out, "absent")) == {}
+    single = tempfile.mkdtemp(prefix="landing-")
+    with open(os.path.join(single, "trips.jsonl"), "w") as file:
+        file.write('{"trip_id": "t"}\n')
+    assert [r.trip_id for r in read_landing_folder(spark, single)["staging_trips"].collect()] == ["t"]
     for table, df in landed.items():
         clean = clean_rows(t.staging()[table], table)
         assert df.exceptAll(clean).count() == 0 and clean.exceptAll(df).count() == 0

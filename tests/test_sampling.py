@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetrisk.operators import sampling
+from fleetrisk.sources.tables import Telemetry
+from tests.conftest import sf_dir
 
 
 def _features(spark, n=1000, rare=10):
@@ -85,3 +87,33 @@ def test_confusion_and_first_hit(spark):
     assert d.first_hit_position == 2 and d.mttd_hours == 48.0
     one_class = sampling.confusion_metrics(df.filter("label = 0 AND prediction = 0")).first()
     assert (one_class.tn, one_class.sensitivity, one_class.precision) == (1, 0.0, 0.0)
+
+
+def test_sign_test_is_exact():
+    from math import comb
+
+    for gained in (0, 1, 3, 10, 400):
+        for lost in (0, 1, 4, 10, 390):
+            count = gained + lost
+            exact = min(1.0, 2 * sum(comb(count, k) for k in range(min(gained, lost) + 1)) / 2**count)
+            assert sampling.sign_test(gained, lost) == pytest.approx(exact, rel=1e-9)
+    assert 0 < sampling.sign_test(500_000, 501_000) < 1
+
+
+def test_experiment_history_is_kept(spark, tmp_path):
+    import datetime as dt
+
+    from fleetrisk.operators.extracts import extract_mttd_comparison
+    from fleetrisk.plans.experiments import RESULTS, sampling_experiment_history
+
+    facts, root = Telemetry(spark, sf_dir("sf0.01")).fact_trip_safety.checkpoint(), str(tmp_path)
+    run = lambda *days: sorted(map(tuple, sampling_experiment_history(spark, facts, root, [dt.date(2025, 5, d) for d in days]).collect()))
+    first = run(18)
+    both = run(18, 25)
+    assert len(first) == 4 and len(both) == 8 and set(first) < set(both) and run(25) == both
+    for _, day, method, positives, sensitivity, _, _, gained, lost, p in both:
+        uniform = next(r for r in both if r[1:3] == (day, "uniform"))
+        assert sensitivity - uniform[4] == pytest.approx((gained - lost) / positives)
+        assert method != "uniform" or (gained, lost, p) == (0, 0, 1.0)
+    listed = extract_mttd_comparison(spark.read.parquet(f"{root}/{RESULTS}")).collect()
+    assert {(r.method, r.detection_event_id) for r in listed} == {(r[2], k) for r in first for k in (1, 2)}
