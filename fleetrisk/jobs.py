@@ -19,6 +19,7 @@ from fleetrisk.operators import (
     diagnostics,
     dimensions,
     driving_modes,
+    driving_time,
     extracts,
     facts,
     known_regressions,
@@ -31,7 +32,7 @@ from fleetrisk.operators import (
     survival,
     views,
 )
-from fleetrisk.plans import daily_run, episodes, experiments, exports, ingest, uploads, warehouse
+from fleetrisk.plans import daily_run, episodes, experiments, exports, ingest, integrity, uploads, warehouse
 from fleetrisk.plans.storage import append_new_keys, stored
 from fleetrisk.sources.schemas import RECORD_TYPES
 from fleetrisk.sources.tables import (
@@ -594,3 +595,16 @@ def load_upload_directory(spark: SparkSession, data_dir: str) -> DataFrame:
         found.append(uploads.load_upload_directory(spark, f"{root}/{name}", f"{root}/{name}-loaded").select(
             F.lit(name).alias("format"), "record_type", "rows_loaded", "rows_rejected"))
     return found[0].unionByName(found[1])
+
+
+def hours_to_critical_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return driving_time.hours_to_critical_event(t.clean_trips, t.clean_events)
+
+
+def warehouse_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star schema, then check its keys and references."""
+    root = new_run_dir(spark, "warehouse")
+    warehouse.load_star_schema(spark, _t(spark, data_dir).staging(), root, DEFAULT_RUN_TIMESTAMP)
+    return integrity.warehouse_integrity_checks(
+        {name: spark.read.parquet(path) for name, path in warehouse.star_paths(root).items()})

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.functions.columns import (
+    MICROS_PER_HOUR,
     rare_flag,
     safety_score,
     ts_literal,
@@ -90,75 +91,33 @@ def fact_trip_safety(clean_trips: DataFrame, clean_events: DataFrame,
     )
 
 
-# A trip with more events than this has its event sequence computed in time pieces,
-# so no single task has to sort the whole trip.
-HOT_TRIP_EVENTS = 5_000_000
-TRIP_PIECES = 32
-
-
-def _time_pieces(events: DataFrame, hot_trip_events: int, pieces: int) -> DataFrame:
-    """Piece boundaries (event-time quantiles, in micros) of trips above hot_trip_events.
-
-    At most (all events / hot_trip_events) trips qualify, each with pieces - 1
-    boundaries, so the table has a fixed bound and is broadcast.
-    """
-    hot = events.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n")).filter(
-        F.col("_n") > hot_trip_events).select("trip_id")
-    probs = [k / pieces for k in range(1, pieces)]
-    return events.join(F.broadcast(hot), "trip_id", "left_semi").groupBy("trip_id").agg(
-        F.percentile_approx(F.unix_micros("event_timestamp"), probs, 10_000).alias("_bounds"))
-
-
-def fact_events(clean_trips: DataFrame, clean_events: DataFrame, run_timestamp: dt.datetime,
-                hot_trip_events: int = HOT_TRIP_EVENTS, pieces: int = TRIP_PIECES) -> DataFrame:
+def fact_events(clean_trips: DataFrame, clean_events: DataFrame, run_timestamp: dt.datetime) -> DataFrame:
     """One row per clean event of a known trip, with its position and gaps inside the trip.
 
-    Events are ordered by time then id inside their trip. Ordinary trips are one
-    window partition. Very large trips are cut into time pieces at quantiles of
-    their event times; each piece is numbered on its own and shifted by the sizes
-    of the earlier pieces, and a piece's first event takes the last time of the
-    previous piece as its predecessor, so results equal one window over the trip.
+    Events are ordered by time then id inside their trip. They are dealt out by trip and hour and numbered
+    within the hour, so no task sorts a whole trip, however many events it has. A small table of the hours then
+    shifts each by the events of earlier ones, and gives its first event the last one before it.
     """
     trips = clean_trips.select(
         "trip_id", F.col("driver_id"), F.col("start_timestamp").alias("_trip_start")
     )
+    hour = F.floor(F.unix_micros("event_timestamp") / F.lit(MICROS_PER_HOUR)).alias("_hour")
     events = clean_events.select(
         "event_id", "trip_id", "vehicle_id", "event_timestamp", "event_type", "event_severity",
-        "intervention_type", "latency_ms", "confidence_score", "fault_code",
-    ).join(trips, "trip_id", "inner")
-    bounds = _time_pieces(events, hot_trip_events, pieces)
-    ts_us = F.unix_micros("event_timestamp")
-    keyed = events.join(F.broadcast(bounds), "trip_id", "left").withColumn(
-        "_piece", F.coalesce(F.size(F.filter("_bounds", lambda b: b <= ts_us)), F.lit(0)))
-
-    # Ordinary trips: one window partition per trip, reusing the join's partitioning.
-    whole = Window.partitionBy("trip_id").orderBy("event_timestamp", "event_id")
-    ordinary = keyed.filter(F.col("_bounds").isNull()).select(
-        "*",
-        F.coalesce(F.lag("event_timestamp").over(whole), F.col("_trip_start")).alias("_prev"),
-        (F.row_number().over(whole) - 1).alias("_pos"),
-    )
-
-    # Hot trips: repartitioned by (trip, piece) so their pieces sort in separate tasks; each
-    # piece is shifted by the sizes of earlier pieces and starts from the previous piece's end.
-    hot = keyed.filter(F.col("_bounds").isNotNull()).repartition("trip_id", "_piece")
-    piece_stats = hot.groupBy("trip_id", "_piece").agg(
-        F.count(F.lit(1)).alias("_size"), F.max("event_timestamp").alias("_last"))
-    along = Window.partitionBy("trip_id").orderBy("_piece")
-    offsets = piece_stats.select(
-        "trip_id", "_piece",
-        F.coalesce(F.sum("_size").over(along.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-        F.lag("_last").over(along).alias("_before"),
-    )
-    local = Window.partitionBy("trip_id", "_piece").orderBy("event_timestamp", "event_id")
-    split = hot.join(F.broadcast(offsets), ["trip_id", "_piece"], "left").select(
-        *keyed.columns,
-        F.coalesce(F.lag("event_timestamp").over(local), F.col("_before"),
-                   F.col("_trip_start")).alias("_prev"),
-        (F.row_number().over(local) - 1 + F.coalesce(F.col("_offset"), F.lit(0))).alias("_pos"),
-    )
-    return ordinary.unionByName(split).select(
+        "intervention_type", "latency_ms", "confidence_score", "fault_code", hour,
+    ).join(trips, "trip_id", "inner").repartition("trip_id", "_hour")
+
+    along = Window.partitionBy("trip_id").orderBy("_hour")
+    hours = clean_events.select("trip_id", "event_timestamp", hour).groupBy("trip_id", "_hour").agg(
+        F.count(F.lit(1)).alias("_size"), F.max("event_timestamp").alias("_last")).select(
+        "trip_id", "_hour", F.lag("_last").over(along).alias("_before"),
+        (F.sum("_size").over(along) - F.col("_size")).alias("_offset"))
+    within = Window.partitionBy("trip_id", "_hour").orderBy("event_timestamp", "event_id")
+    placed = events.withColumns({
+        "_prev": F.lag("event_timestamp").over(within), "_pos": F.row_number().over(within) - 1,
+    }).join(hours, ["trip_id", "_hour"]).withColumns({
+        "_prev": F.coalesce("_prev", "_before", "_trip_start"), "_pos": F.col("_pos") + F.col("_offset")})
+    return placed.select(
         "event_id", "trip_id", "vehicle_id", "driver_id",
         utc_date("event_timestamp").alias("date_key"),
         "event_timestamp",

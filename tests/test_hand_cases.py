@@ -155,21 +155,16 @@ def test_regression_alerts_are_numbered_by_vehicle_id(spark, monkeypatch):
     assert all((a.severity == "critical") == (a.alert_value > 2) for a in alerts)
 
 
-def test_hot_trip_pieces_equal_single_window(spark):
+def test_event_order_in_a_long_trip(spark):
     import random
-    rnd = random.Random(11)
-    base = dt.datetime(2024, 3, 1, 8, 0)
-    trips = spark.createDataFrame([_trip("big", "v", None, base), _trip("small", "v", None, base)],
-                                  STAGING_TRIPS)
-    rows = [_event(f"b{i:04d}", "big", base + dt.timedelta(seconds=rnd.randint(0, 3000)),
-                   "fault", "info", "FAULT_001", 1.0) for i in range(400)]
-    rows += [_event(f"s{i}", "small", base + dt.timedelta(seconds=i), "fault", "info", None, 2.0)
-             for i in range(5)]
-    events = spark.createDataFrame(rows, STAGING_EVENTS)
-    whole = facts.fact_events(trips, events, RUN)
-    split = facts.fact_events(trips, events, RUN, hot_trip_events=100, pieces=7)
-    cols = ["event_id", "events_in_trip_before", "time_since_last_event_seconds"]
-    a = sorted(tuple(r) for r in whole.select(*cols).collect())
-    b = sorted(tuple(r) for r in split.select(*cols).collect())
-    assert a == b
-    assert sorted(r[1] for r in a if r[0].startswith("b")) == list(range(400))
+    make, base = random.Random(11), dt.datetime(2024, 3, 1, 8, 0)
+    trips = spark.createDataFrame([_trip("big", "v", None, base), _trip("small", "v", None, base)], STAGING_TRIPS)
+    times = {f"b{i:04d}": base + dt.timedelta(seconds=make.choice([make.randint(-4000, 40_000), 7200, 7199])) for i in range(400)}
+    rows = [_event(name, "big", at, "fault", "info", "FAULT_001", 1.0) for name, at in times.items()]
+    rows += [_event(f"s{i}", "small", base + dt.timedelta(seconds=i), "fault", "info", None, 2.0) for i in range(5)]
+    got = {r.event_id: (r.events_in_trip_before, r.time_since_last_event_seconds)
+           for r in facts.fact_events(trips, spark.createDataFrame(rows, STAGING_EVENTS), RUN).collect()}
+    order = sorted(times, key=lambda name: (times[name], name))
+    before = [base] + [times[name] for name in order]
+    assert [got[name] for name in order] == [(k, (times[name] - before[k]).total_seconds()) for k, name in enumerate(order)]
+    assert [got[f"s{i}"] for i in range(5)] == [(i, float(i > 0)) for i in range(5)]

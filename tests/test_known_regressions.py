@@ -9,6 +9,8 @@ import pytest
 from fleetrisk import jobs
 from fleetrisk.operators import changepoint, driving_modes, known_regressions, survival
 from fleetrisk.plans.episodes import update_episodes
+from fleetrisk.plans.integrity import warehouse_integrity_checks
+from fleetrisk.sources.tables import Telemetry
 from tests.conftest import sf_dir
 
 FIRST, LAST = dt.date(2025, 3, 3), dt.date(2025, 6, 1)
@@ -117,3 +119,49 @@ def test_driving_modes_by_hand(spark):
     events = spark.createDataFrame([("t", at(0, h), "fault", "critical") for h in (-1, 0, 1, 4, 5)], "trip_id string, event_timestamp timestamp, event_type string, event_severity string")
     got = {(r.vehicle_id, r.mode): (r.hours, r.critical_events) for r in driving_modes.mode_hazard_rates(trips, changes, events).collect()}
     assert got == {(v, m): x for v in ("v", "AGGREGATE") for m, x in (("standby", (1.0, 1)), ("manual", (3.0, 2)), (None, (1.0, 0)))}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_driving_time_between_critical_events(spark, folder):
+    t = Telemetry(spark, sf_dir(folder))
+    micros = lambda value: round((value - dt.datetime(2025, 1, 1)).total_seconds() * 1_000_000)
+    clocks, place, spans = {}, {}, []
+    trips = [r for r in t.clean_trips.collect() if r.end_timestamp and r.end_timestamp > r.start_timestamp]
+    for r in sorted(trips, key=lambda r: (r.start_timestamp, r.trip_id)):
+        length = micros(r.end_timestamp) - micros(r.start_timestamp)
+        place[r.trip_id] = r.vehicle_id, clocks.get(r.vehicle_id, 0), micros(r.start_timestamp), length
+        clocks[r.vehicle_id] = clocks.get(r.vehicle_id, 0) + length
+    marks = {vehicle: [] for vehicle in clocks}
+    for r in t.clean_events.filter("event_severity = 'critical'").collect():
+        if r.trip_id in place:
+            vehicle, clock, start, length = place[r.trip_id]
+            marks[vehicle].append(clock + min(max(micros(r.event_timestamp) - start, 0), length))
+    for vehicle, found in marks.items():
+        before = 0
+        for mark in sorted(found):
+            spans.append((mark - before, 1))
+            before = mark
+        spans.append((clocks[vehicle] - before, 0))
+    want, survival = [], 1.0
+    for length in sorted({s for s, ended in spans if ended}):
+        at_risk, events = sum(s >= length for s, _ in spans), spans.count((length, 1))
+        survival *= 1 - events / at_risk
+        want.append((length, at_risk, events, pytest.approx(survival, rel=1e-9)))
+    assert [tuple(r) for r in jobs.hours_to_critical_event(spark, sf_dir(folder)).orderBy("duration_us").collect()] == want
+
+
+def test_integrity_checks_find_planted_faults(spark):
+    one = lambda column, *values: spark.createDataFrame([(v,) for v in values], f"{column} string")
+    trips = spark.createDataFrame([("t1", "v1", "d1", "2025"), ("t1", "v9", None, "2025"), ("t2", "v1", "d2", "2026")],
+                                  "trip_id string, vehicle_id string, driver_id string, date_key string")
+    events = spark.createDataFrame([("e1", "t1", "v1", None, "2025", "x"), ("e2", "t9", "v1", None, "2025", "X")],
+                                   "event_id string, trip_id string, vehicle_id string, driver_id string, date_key string, event_type_key string")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in warehouse_integrity_checks({
+        "dim_time": one("date_key", "2025"), "dim_vehicles": one("vehicle_id", "v1", "v2"), "dim_drivers": one("driver_id", "d1", "d2", None),
+        "dim_event_types": one("event_type_key", "x", "x", "y"), "fact_trip_safety": trips, "fact_events": events}).collect()}
+    assert len(got) == 14
+    wrong = {key: values for key, values in got.items() if not values[3]}
+    assert wrong == {("unique", "dim_event_types", "event_type_key"): (3, 0, 2, False), ("unique", "fact_trip_safety", "trip_id"): (3, 0, 2, False),
+                     ("reference", "fact_trip_safety", "vehicle_id"): (3, 0, 1, False), ("reference", "fact_trip_safety", "date_key"): (3, 0, 1, False),
+                     ("reference", "fact_events", "trip_id"): (2, 0, 1, False), ("reference", "fact_events", "event_type_key"): (2, 0, 1, False)}
+    assert got["reference", "fact_events", "driver_id"] == (2, 2, 0, True)
