@@ -11,13 +11,15 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, product
+from functools import cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetrisk.llm import text
+from fleetrisk.llm.license_signatures import SIGNATURES
 
 # Phrases whose places are counted: label by phrase.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -89,14 +91,9 @@ NAMES = [
     ("cc-by-nc", "creative", r"creative commons attribution non ?commercial(?: \d(?: \d)?)?"),
     ("cc", "creative", r"creative commons(?: licen[sc]e)?"),
 ]
-# How a license is named, from strongest to weakest: priority and pattern around the name.
-FORMS = [
-    (90, r"spdx license identifier (?:{})"),
-    (80, r"(?:licen[sc]ed|released|distributed|published|provided|available) under (?:the )?(?:terms of )?(?:the )?(?:{})"),
-    (70, r"subject to (?:the )?(?:terms of )?(?:the )?(?:{})"),
-    (60, r"(?:see|read) (?:the )?(?:{})"),
-    (50, r"(?:{})"),
-]
+# Words before a name that make it a statement of the license, not a mention.
+_STATED = re.compile(rb"(?:spdx license identifier|under|subject to)(?: the)?(?: terms of)?(?: the)? $")
+STATED, NAMED = 80, 50
 # Notices that name no license: label, priority, keyword, pattern.
 NOTICES = [
     ("mit", 75, "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
@@ -120,15 +117,23 @@ class Rule:
     pattern: re.Pattern
 
 
+@cache
 def license_rules() -> list[Rule]:
-    """All rules, strongest first: each license name in each form, then the notices."""
-    found = [(label, priority, keyword, form.format(name))
-             for (priority, form), (label, keyword, name) in product(FORMS, NAMES)] + NOTICES
+    """All rules, strongest first: signatures of license texts, notices, and the names of licenses."""
+    lines = (line.split(" | ") for line in SIGNATURES.strip().splitlines())
+    found = [(label, int(priority), keyword, pattern) for label, priority, keyword, pattern in lines] + NOTICES
+    found += [(label, NAMED, keyword, name) for label, keyword, name in NAMES]
     found.sort(key=lambda r: -r[1])
     return [Rule(label, priority, keyword.encode(), re.compile(rf"(?<!\S)(?:{pattern})(?!\S)".encode()))
             for label, priority, keyword, pattern in found]
 
 
+def strength(words: bytes, first: int, rule: Rule) -> int:
+    """Priority of a detection; a name counts more where the text states it as its license."""
+    stated = rule.priority == NAMED and _STATED.search(words, max(first - 60, 0), first)
+    return STATED if stated else rule.priority
+
+
 def detect(rules: list[Rule], words: bytes) -> list[tuple[int, int, Rule]]:
     """Detections in words joined by single spaces, without those inside an equal or stronger one.
 
@@ -175,13 +180,15 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
                 if keywords.search(whole, first, last):
                     spans = zip(starts[rows[i]:rows[i + 1]].tolist(), ends[rows[i]:rows[i + 1]].tolist())
                     words = b" ".join([whole[a:b] for a, b in spans])
+                    lengths = ends[rows[i]:rows[i + 1]] - starts[rows[i]:rows[i + 1]] + 1
+                    begins = np.cumsum(lengths) - lengths
                     for label, pattern in phrases.items():
-                        found = [words.count(b" ", 0, m.start()) for m in pattern.finditer(words)]
+                        found = np.searchsorted(begins, [m.start() for m in pattern.finditer(words)]).tolist()
                         places += found
                         base |= {label} if found else set()
                     kept = detect(rules, words)
                     labels = {rule.label for _, _, rule in kept}
-                    score = max([rule.priority / 100 for _, _, rule in kept] + [0.5] * bool(base), default=0.0)
+                    score = max([strength(words, first, rule) / 100 for first, _, rule in kept] + [0.5] * bool(base), default=0.0)
                 out.append((len(places), min(places, default=None), max(places, default=None),
                             ",".join(sorted(base)), ",".join(sorted(base | labels)), score))
             types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64()]
