@@ -22,6 +22,7 @@ from fleetrisk.operators import (
     driving_time,
     extracts,
     facts,
+    incidents,
     known_regressions,
     metrics,
     profile,
@@ -33,6 +34,7 @@ from fleetrisk.operators import (
     views,
 )
 from fleetrisk.plans import daily_run, episodes, experiments, exports, ingest, integrity, uploads, warehouse
+from fleetrisk.plans import incidents as incident_store
 from fleetrisk.plans.storage import append_new_keys, stored
 from fleetrisk.sources.schemas import RECORD_TYPES
 from fleetrisk.sources.tables import (
@@ -608,3 +610,13 @@ def warehouse_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.load_star_schema(spark, _t(spark, data_dir).staging(), root, DEFAULT_RUN_TIMESTAMP)
     return integrity.warehouse_integrity_checks(
         {name: spark.read.parquet(path) for name, path in warehouse.star_paths(root).items()})
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents of all threshold and rare-event alerts, stored with their notifications."""
+    t = _t(spark, data_dir)
+    facts = fact_trip_safety(spark, data_dir)
+    judged = incidents.judged_days(
+        regressions.judged_targets(facts, t.table("upload_manifests"), t.staging(), t.table("metric_targets")),
+        regressions.judged_rare_days(facts))
+    return incident_store.record_incidents(spark, judged, new_run_dir(spark, "incidents"))

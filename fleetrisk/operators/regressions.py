@@ -234,9 +234,9 @@ def _passes(value, comparator, threshold):
             .when(comparator == ">=", value >= threshold))
 
 
-def threshold_alerts(facts: DataFrame, manifests: DataFrame, staging: dict[str, DataFrame],
-                     targets: DataFrame) -> DataFrame:
-    """One alert per enabled rule and day (and vehicle) whose metric fails its target."""
+def judged_targets(facts: DataFrame, manifests: DataFrame, staging: dict[str, DataFrame],
+                   targets: DataFrame) -> DataFrame:
+    """Every value that an enabled rule judges, per day (and vehicle), and whether it fails (`fails`)."""
     rules = targets.filter(F.col("enabled")).select(
         "rule_id", F.col("metric").alias("_metric"), F.col("grain").alias("_grain"),
         "comparator", "threshold", "severity",
@@ -244,7 +244,13 @@ def threshold_alerts(facts: DataFrame, manifests: DataFrame, staging: dict[str,
     values = daily_metric_values(facts, manifests, staging).filter(F.col("value").isNotNull())
     joined = values.join(rules, (F.col("metric") == F.col("_metric"))
                          & (F.col("grain") == F.col("_grain")), "inner")
-    return joined.filter(~_passes(F.col("value"), F.col("comparator"), F.col("threshold"))).select(
+    return joined.select("*", (~_passes(F.col("value"), F.col("comparator"), F.col("threshold"))).alias("fails"))
+
+
+def threshold_alerts(facts: DataFrame, manifests: DataFrame, staging: dict[str, DataFrame],
+                     targets: DataFrame) -> DataFrame:
+    """One alert per enabled rule and day (and vehicle) whose metric fails its target."""
+    return judged_targets(facts, manifests, staging, targets).filter("fails").select(
         "rule_id", "date_key", "vehicle_id",
         F.lit("threshold_exceeded").alias("alert_type"),
         F.col("metric").alias("alert_metric"),
@@ -254,8 +260,8 @@ def threshold_alerts(facts: DataFrame, manifests: DataFrame, staging: dict[str,
     )
 
 
-def rare_event_spike_alerts(facts: DataFrame, baseline_days: int = 14) -> DataFrame:
-    """Days whose rare-event count exceeds expected + 3 sqrt(expected) from the prior two weeks.
+def judged_rare_days(facts: DataFrame, baseline_days: int = 14) -> DataFrame:
+    """Rare events of each day with a baseline, and the limit expected + 3 sqrt(expected) from the prior two weeks.
 
     Each day's totals are copied to the `baseline_days` following dates and summed
     there (an equi-join on date), so no ordered window spans the whole history.
@@ -272,9 +278,13 @@ def rare_event_spike_alerts(facts: DataFrame, baseline_days: int = 14) -> DataFr
     expected = F.col("base_rare") / F.col("base_trips") * F.col("trips")
     return daily.join(shifted, "date_key", "inner").filter(F.col("base_trips") > 0).select(
         "date_key", "rare_events", "trips", expected.alias("expected"),
-    ).withColumn("threshold", F.col("expected") + F.lit(3.0) * F.sqrt("expected")).filter(
-        F.col("rare_events") > F.col("threshold")
-    ).withColumn("alert_type", F.lit("rare_event_spike"))
+    ).withColumn("threshold", F.col("expected") + F.lit(3.0) * F.sqrt("expected"))
+
+
+def rare_event_spike_alerts(facts: DataFrame, baseline_days: int = 14) -> DataFrame:
+    """Days whose rare-event count exceeds the limit of `judged_rare_days`."""
+    return judged_rare_days(facts, baseline_days).filter(
+        F.col("rare_events") > F.col("threshold")).withColumn("alert_type", F.lit("rare_event_spike"))
 
 
 
