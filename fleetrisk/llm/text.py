@@ -85,7 +85,7 @@ def bound_batches(spark: SparkSession) -> None:
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Delete the shuffle files of each action when it ends, for jobs that keep results in checkpoints."""
     key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, "false")
     spark.conf.set(key, "true")
     try:
         yield
