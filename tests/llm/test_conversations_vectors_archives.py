@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetrisk.llm import nearest
 from fleetrisk.llm.nearest import nearest_neighbours
 from fleetrisk.llm.reply_trees import best_conversations, format_turns, read_turns, turns_as_replies, unescape
 from fleetrisk.llm.web_archive import archive_pages, zip_members
@@ -98,3 +99,25 @@ def test_zip_directory_in_both_forms(monkeypatch, limit):
     data = out.getvalue()
     members = zip_members(lambda at, count: data[at:at + count], len(data))
     assert {name: data[at:at + count] for name, (at, count) in members.items()} == {"one": b"1" * 50, "folder/two": b"2" * 70}
+
+
+def test_queries_visit_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(nearest, "QUERY_ROWS", 10)
+    make = np.random.default_rng(5)
+    centres = 40 * make.standard_normal((12, 16))
+    vectors = np.vstack([centres[np.arange(2400) % 12] + make.standard_normal((2400, 16)), np.tile(centres[:1], (800, 1))])
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    visits, visited = [], nearest._visited
+    monkeypatch.setattr(nearest, "_visited", lambda asked, dealt, k: (visits.append(asked.count()), visited(asked, dealt, k))[1])
+    got = nearest_neighbours(table, F.col("vec_id") % 40 == 0).collect()
+    hits = 0
+    for query in range(0, 3200, 40):
+        distance = np.sqrt(np.square(vectors - vectors[query]).sum(axis=1))
+        distance[query] = np.inf
+        order = np.lexsort((np.arange(3200), distance))[:10].tolist()
+        mine = [r.vec_id for r in sorted((r for r in got if r.query_id == query), key=lambda r: r.rank)]
+        hits += len(set(mine) & set(order))
+        assert query < 2400 or mine == order
+    assert hits >= 0.95 * 800
+    assert len(visits) == 2 and sum(visits) < 80 * 8  # of 16 blocks or more
