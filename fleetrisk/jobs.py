@@ -23,6 +23,7 @@ from fleetrisk.operators import (
     extracts,
     facts,
     incidents,
+    investigation,
     known_regressions,
     metrics,
     profile,
@@ -620,3 +621,16 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
         regressions.judged_targets(facts, t.table("upload_manifests"), t.staging(), t.table("metric_targets")),
         regressions.judged_rare_days(facts))
     return incident_store.record_incidents(spark, judged, new_run_dir(spark, "incidents"))
+
+
+def regression_investigation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    episodes = regressions.fact_safety_regressions(_detected(t), t.fact_trip_safety, DEFAULT_RUN_TIMESTAMP)
+    return investigation.regression_investigation(
+        episodes, t.clean_trips, t.clean_events, dimensions.vehicle_scd2_merge(t.table("vehicle_updates")), DEFAULT_AS_OF)
+
+
+def critical_event_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return investigation.critical_event_risk_factors(
+        t.clean_trips, t.clean_events, dimensions.vehicle_scd2_merge(t.table("vehicle_updates")))

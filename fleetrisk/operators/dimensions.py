@@ -137,6 +137,14 @@ def vehicle_scd2_merge(vehicle_updates: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def with_firmware(trips: DataFrame, versions: DataFrame) -> DataFrame:
+    """Trips with the firmware_version of their vehicle's version in force when they started; null if there is none."""
+    spans = versions.select(F.col("vehicle_id").alias("_owner"), "firmware_version", "valid_from", "valid_to")
+    in_force = ((F.col("vehicle_id") == F.col("_owner")) & (F.col("start_timestamp") >= F.col("valid_from"))
+                & (F.col("valid_to").isNull() | (F.col("start_timestamp") < F.col("valid_to"))))
+    return trips.join(spans, in_force, "left").drop("_owner", "valid_from", "valid_to")
+
+
 def current_vehicle_versions(vehicle_updates: DataFrame) -> DataFrame:
     return vehicle_scd2_merge(vehicle_updates).filter(F.col("is_current"))
 

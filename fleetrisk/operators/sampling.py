@@ -157,13 +157,12 @@ def weighted_resample(df: DataFrame, weight_col: str, n: int | None = None, seed
     by an equi-join on a coarse bin and a range residual.
     """
     spark = df.sparkSession
-    rows = df.select(key, *carry, F.col(weight_col).cast("double").alias("_w")).filter(
-        F.col("_w") > 0
-    )
-    stats = rows.agg(F.count(F.lit(1)).alias("c")).first()
-    count = int(stats["c"])
+    scratch_root(spark)
+    rows = df.select(key, *carry, F.col(weight_col).cast("double").alias("_w")).checkpoint()
     if n is None:
-        n = df.count()
+        n = rows.count()
+    rows = rows.filter(F.col("_w") > 0)
+    count = rows.count()
     if n == 0 or count == 0:
         return spark.createDataFrame([], f"draw long, {key} string, "
                                      + ", ".join(f"{c} long" for c in carry))
@@ -272,17 +271,16 @@ def confusion_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
-def roc_auc(scored: DataFrame, score_col: str = "score", buckets: int = 4096) -> DataFrame:
+def roc_auc(scored: DataFrame, score_col: str = "score") -> DataFrame:
     """Exact AUC: share of (positive, negative) pairs ranked correctly, ties counting half.
 
-    Negatives ranked below each distinct score are counted inside score-range
-    buckets plus a bounded table of bucket offsets (no pairs are formed).
+    Distinct scores are dealt out by ranges that hold about as many each. Negatives ranked below each are counted
+    inside its range, plus a small table of what the ranges before it hold (no pairs are formed).
     """
-    s = F.col(score_col)
-    by_score = scored.groupBy(s.alias("_s")).agg(
+    scratch_root(scored.sparkSession)
+    by_score = scored.groupBy(F.col(score_col).alias("_s")).agg(
         F.count_if(F.col("label") == 1).alias("_pos"), F.count_if(F.col("label") != 1).alias("_neg")
-    ).withColumn("_b", F.least(F.greatest(F.floor(F.col("_s") * buckets), F.lit(0)),
-                               F.lit(buckets - 1)).cast("long"))
+    ).repartitionByRange("_s").withColumn("_b", F.spark_partition_id()).checkpoint()
     inside = Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     ranked = by_score.withColumn("_below", F.coalesce(F.sum("_neg").over(inside), F.lit(0)))
     offsets = by_score.groupBy("_b").agg(F.sum("_neg").alias("_bn")).withColumn(
