@@ -1,9 +1,12 @@
 """Sampling operators: exact sizes, partition independence and weight properties."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetrisk.operators import sampling
+from fleetrisk.session import side_by_side
 from fleetrisk.sources.tables import Telemetry
 from tests.conftest import sf_dir
 
@@ -117,3 +120,28 @@ def test_experiment_history_is_kept(spark, tmp_path):
         assert method != "uniform" or (gained, lost, p) == (0, 0, 1.0)
     listed = extract_mttd_comparison(spark.read.parquet(f"{root}/{RESULTS}")).collect()
     assert {(r.method, r.detection_event_id) for r in listed} == {(r[2], k) for r in first for k in (1, 2)}
+
+
+def test_forest_computes_its_training_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    # Made-up features for the test.
+    rows = spark.range(300).select((F.col("id") % 3 == 0).cast("long").alias("label"), *(
+        (F.col("id") * k % 17).cast("double").alias(c) for k, c in enumerate(sampling.FEATURES, 1)))
+    sampling.fit_propensity(rows.mapInPandas(count, rows.schema))
+    assert read.value == 300
+
+
+def test_jobs_run_side_by_side(spark):
+    both = threading.Barrier(2)
+
+    def job(n):
+        both.wait(timeout=60)  # fails unless the other job has begun too
+        return spark.range(n).count()
+
+    assert side_by_side(spark, job, [3, 5]) == [3, 5]
