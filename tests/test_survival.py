@@ -127,3 +127,41 @@ def test_vehicle_with_billions_of_rows_has_finite_results(spark, monkeypatch):
     peak = (sum(t ** alpha for t, _ in times) / sum(e for _, e in times)) ** (1 / alpha)
     assert own.lambda_mean == pytest.approx(peak, rel=1e-3)
     assert own.expected_events == pytest.approx(own.observed_events, rel=1e-3)
+
+
+def _vehicle(events, scale, alphas):
+    return float(events), 5.0 * events, max(events, 1) * scale ** alphas
+
+
+@pytest.mark.parametrize("events, scale", [(0, 300.0), (3, 100.0), (20, 140.0)])
+def test_few_events_need_few_lambda_values(events, scale):
+    alphas, mu, sigma = np.array([0.8, 1.5, 2.5]), np.array([90.0, 140.0]), np.array([20.0, 45.0])
+    vehicle = _vehicle(events, scale, alphas)
+    bins, fine = survival._prior_bins(mu, sigma), survival._prior_bins(mu, sigma, n_bins=20_000)
+    nodes, _ = survival._lambda_nodes(alphas, vehicle[0], vehicle[2], bins)
+    assert len(nodes) < survival.LAMBDA_BINS / 2
+    centers, mass = fine[1:3]
+    ll = survival._log_lik(alphas, *vehicle, centers)
+    top = ll.max(axis=1, keepdims=True)
+    expected = np.log(np.exp(ll - top) @ mass.T) + top
+    assert survival._vehicle_log_marginal(alphas, *vehicle, bins) == pytest.approx(expected, abs=1e-4)
+
+
+def test_vehicle_posterior_takes_the_prior_from_the_shared_bins(monkeypatch):
+    grid = {"theta": np.log([1.4]), "mu": np.linspace(100, 140, 6), "sigma": np.linspace(15, 30, 5)}
+    theta, _, _, cells_mu, cells_sigma = survival._grid_axes(grid)
+    alphas, kept = np.exp(theta), np.ones(30, bool)
+    vehicle, bins = _vehicle(8, 130.0, alphas), survival._prior_bins(cells_mu, cells_sigma)
+    weights = np.full((1, 30), 1 / 30)
+    marginal = survival._vehicle_log_marginal(alphas, *vehicle, bins)
+    # mixture of the normal priors, on a dense grid
+    lam = np.linspace(1, 500, 20_000)
+    prior = np.exp(-0.5 * ((lam - cells_mu[:, None]) / cells_sigma[:, None]) ** 2) / cells_sigma[:, None]
+    ratio = weights * np.exp(marginal.max() - marginal)
+    p = (np.exp(survival._log_lik(alphas, *vehicle, lam) - marginal.max()) * (ratio @ prior)).sum(axis=0)
+    mean = (p * lam).sum() / p.sum()
+    monkeypatch.setattr(survival, "_normal_bin_mass", None)  # computing the prior for every vehicle takes far too long
+    _, found, joint = survival._vehicle_posterior(grid, weights, marginal, *vehicle, bins, kept)
+    got = survival._axis_summary(found, joint.sum(axis=0))
+    assert got["mean"] == pytest.approx(mean, rel=1e-4)
+    assert got["sd"] == pytest.approx(math.sqrt((p * (lam - mean) ** 2).sum() / p.sum()), rel=1e-3)
