@@ -23,6 +23,7 @@ from fleetrisk.operators.staging import clean_rows
 from fleetrisk.plans import exports, ingest, warehouse
 from fleetrisk.plans.episodes import update_episodes
 from fleetrisk.plans.storage import current_path, read_or_none, row_counts
+from fleetrisk.session import side_by_side
 from fleetrisk.sources.schemas import ALERTS
 from fleetrisk.sources.tables import scratch_root
 
@@ -69,17 +70,24 @@ def model_results(facts: DataFrame, as_of: dt.date, run_timestamp: dt.datetime
                   ) -> dict[str, DataFrame]:
     """The run's change-point, survival and sampling results and regression alerts."""
     scratch_root(facts.sparkSession)
-    series = changepoint.changepoint_series(changepoint.daily_hazard_series(facts, as_of))
-    detected = changepoint.changepoint_detect_with_checks(series).checkpoint()
-    cp_out = changepoint.changepoint_outputs(detected, run_timestamp)
-    cohort = survival.survival_cohort(facts, as_of).checkpoint()
-    fit = survival.fit_survival_posterior(cohort)
-    surv_out = survival.survival_outputs(fit, survival.vehicle_summaries(fit), run_timestamp)
-    features = sampling.rare_event_features(facts, as_of).checkpoint()
-    comparison = sampling.compare_sampling_methods(features).checkpoint()
-    improvement = sampling.improvement_vs_baseline(comparison)
-    results = sampling.sampling_results(comparison, improvement,
-                                        sampling.train_label_rate(features), run_timestamp)
+
+    def changes() -> tuple[DataFrame, ...]:
+        series = changepoint.changepoint_series(changepoint.daily_hazard_series(facts, as_of))
+        detected = changepoint.changepoint_detect_with_checks(series).checkpoint()
+        return detected, changepoint.changepoint_outputs(detected, run_timestamp)
+
+    def survival_rows() -> DataFrame:
+        fit = survival.fit_survival_posterior(survival.survival_cohort(facts, as_of).checkpoint())
+        return survival.survival_outputs(fit, survival.vehicle_summaries(fit), run_timestamp)
+
+    def experiment() -> DataFrame:
+        features = sampling.rare_event_features(facts, as_of).checkpoint()
+        comparison = sampling.compare_sampling_methods(features).checkpoint()
+        return sampling.sampling_results(comparison, sampling.improvement_vs_baseline(comparison),
+                                         sampling.train_label_rate(features), run_timestamp)
+
+    (detected, cp_out), surv_out, results = side_by_side(
+        facts.sparkSession, lambda model: model(), [changes, survival_rows, experiment])
     alerts = to_alert_rows(regressions.regression_alerts(cp_out, detected, run_timestamp))
     return {
         "model_changepoint_outputs": cp_out,
