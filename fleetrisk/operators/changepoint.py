@@ -144,8 +144,8 @@ def series_posterior(events: np.ndarray, exposure: np.ndarray) -> dict | None:
     h = sd * (z[1] - z[0])
     grid = u[:, None] + sd[:, None] * z[None, :]
     r = np.exp(grid)
-    logd = (a[:, None] * grid - RATIO_RATE * r
-            - big * np.log(base[:, None] + r * e2[:, None]))
+    rate = base[:, None] + r * e2[:, None]
+    logd = a[:, None] * grid - RATIO_RATE * r - big * np.log(rate)
     trap = np.ones(GRID_POINTS)
     trap[0] = trap[-1] = 0.5
     logw = logd + np.log(h)[:, None] + np.log(trap)[None, :]
@@ -155,40 +155,44 @@ def series_posterior(events: np.ndarray, exposure: np.ndarray) -> dict | None:
     log_z = row_top + np.log(z_rel)
     prob = np.exp(log_z - log_z.max())
     prob = prob / prob.sum()
-    ratio_tau = (w * r).sum(axis=1) / z_rel
-    lam = big / (base[:, None] + r * e2[:, None])
-    pre = float(np.sum(prob * (w * lam).sum(axis=1) / z_rel))
-    post = float(np.sum(prob * (w * lam * r).sum(axis=1) / z_rel))
+    ratio_tau = np.einsum("ij,ij->i", w, r) / z_rel
+    lam = w * (big / rate)
+    pre = float(np.sum(prob * lam.sum(axis=1) / z_rel))
+    post = float(np.sum(prob * np.einsum("ij,ij->i", lam, r) / z_rel))
     ratio = float(np.sum(prob * ratio_tau))
 
     # Accuracy checks: negligible mass at the grid edges, and the integral is stable
     # when every other grid point is dropped.
     edge = np.maximum(logd[:, 0], logd[:, -1]) - logd.max(axis=1)
     relevant = prob > 1e-12
-    coarse = np.exp(logw[:, ::2] - row_top[:, None]).sum(axis=1) * 2.0
+    coarse = w[:, ::2].sum(axis=1) * 2.0
     stable = np.abs(coarse - z_rel) <= 1e-6 * z_rel
     accuracy_ok = bool(np.all(edge[relevant] < -25.0) and np.all(stable[relevant]))
 
-    cdf = np.cumsum((w[:, 1:] + w[:, :-1]) / 2.0, axis=1)
-    cdf = np.concatenate([np.zeros((len(taus), 1)), cdf], axis=1)
-    cdf = cdf / cdf[:, -1:]
+    held = np.flatnonzero(prob > 1e-15)
+    cdf = np.zeros((len(held), GRID_POINTS))
+    np.cumsum((w[held, 1:] + w[held, :-1]) / 2.0, axis=1, out=cdf[:, 1:])
+    cdf /= cdf[:, -1:]
+    weight, start, spacing, row = prob[held], grid[held, 0], h[held], np.arange(len(held))
 
     def mixture_cdf(x):
-        return float(sum(p * np.interp(x, grid[i], cdf[i], left=0.0, right=1.0)
-                         for i, p in enumerate(prob) if p > 1e-15))
-
-    def quantile(q):
-        lo, hi = float(grid[:, 0].min()), float(grid[:, -1].max())
+        # each position's grid is evenly spaced, so all are interpolated at once
+        place = np.minimum(np.maximum((x[:, None] - start) / spacing, 0.0), GRID_POINTS - 1)
+        left = np.minimum(place.astype(int), GRID_POINTS - 2)
+        low = cdf[row, left]
+        return (low + (place - left) * (cdf[row, left + 1] - low)) @ weight
+
+    def quantiles(q):
+        lo, hi = np.full(len(q), grid[:, 0].min()), np.full(len(q), grid[:, -1].max())
         for _ in range(200):
             mid = 0.5 * (lo + hi)
-            if mixture_cdf(mid) < q:
-                lo = mid
-            else:
-                hi = mid
-            if hi - lo < 1e-12:
+            below = mixture_cdf(mid) < q
+            lo, hi = np.where(below, mid, lo), np.where(below, hi, mid)
+            if np.all(hi - lo < 1e-12):
                 break
-        return float(np.exp(0.5 * (lo + hi)))
+        return np.exp(0.5 * (lo + hi)).tolist()
 
+    lower, upper = quantiles(np.array([0.025, 0.975]))
     best = prob.max()
     mode_pos = int(np.flatnonzero(prob >= best - 1e-9)[0])
     return {
@@ -200,8 +204,8 @@ def series_posterior(events: np.ndarray, exposure: np.ndarray) -> dict | None:
         "pre": pre,
         "post": post,
         "ratio": ratio,
-        "lower": quantile(0.025),
-        "upper": quantile(0.975),
+        "lower": lower,
+        "upper": upper,
         "accuracy_ok": accuracy_ok,
     }
 

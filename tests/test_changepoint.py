@@ -94,3 +94,14 @@ def test_verdict_boundaries(spark):
         "hazard_ratio_lower_ci double")
     got = {r.series_id: r.verdict for r in changepoint.regression_verdict(df).collect()}
     assert got == {"a": "none", "b": "regression", "c": "none", "d": "improvement", "e": "none"}
+
+
+def test_interval_does_not_interpolate_position_by_position(monkeypatch):
+    rng = np.random.default_rng(4)
+    exposure = rng.integers(1, 8, 80)
+    events = rng.poisson(exposure * np.where(np.arange(80) < 50, 0.2, 0.6))
+    calls, interpolate = [], np.interp
+    monkeypatch.setattr(np, "interp", lambda *args, **options: calls.append(1) or interpolate(*args, **options))
+    found = changepoint.series_posterior(events, exposure)
+    assert 1.0 < found["lower"] < found["ratio"] < found["upper"]
+    assert len(calls) < 80
