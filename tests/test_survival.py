@@ -165,3 +165,22 @@ def test_vehicle_posterior_takes_the_prior_from_the_shared_bins(monkeypatch):
     got = survival._axis_summary(found, joint.sum(axis=0))
     assert got["mean"] == pytest.approx(mean, rel=1e-4)
     assert got["sd"] == pytest.approx(math.sqrt((p * (lam - mean) ** 2).sum() / p.sum()), rel=1e-3)
+
+
+def test_vehicles_are_integrated_at_few_nodes(spark, monkeypatch):
+    cohort, _ = _cohort(spark, n_vehicles=12, rows_per=40, seed=8)
+    sizes, sums = [], survival._log_marginal_sums
+
+    def counted(stats, grid):
+        sizes.append(math.prod(len(axis) for axis in grid.values()))
+        return sums(stats, grid)
+
+    monkeypatch.setattr(survival, "_log_marginal_sums", counted)
+    fit = survival.fit_survival_posterior(cohort)
+    assert fit.converged and max(sizes) <= 32 ** 3
+
+
+def test_interpolation_between_nodes_keeps_polynomials():
+    nodes, points = np.linspace(2.0, 5.0, 9), np.linspace(2.0, 5.0, 40)
+    curve = lambda x: x ** 5 - 3 * x ** 2 + 1
+    assert survival._interpolation(nodes, points) @ curve(nodes) == pytest.approx(curve(points), rel=1e-9)
