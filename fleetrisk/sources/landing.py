@@ -28,7 +28,7 @@ def read_jsonl(spark: SparkSession, path: str, table: str, mode: str = "FAILFAST
     df = (spark.read.schema(ddl).option("mode", mode)
           .option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("timeZone", "UTC")
           .option("columnNameOfCorruptRecord", "_corrupt_record")
-          .option("pathGlobFilter", "*.{json,jsonl}").option("recursiveFileLookup", "true")
+          .option("pathGlobFilter", "*.{json,jsonl,json.gz,jsonl.gz}").option("recursiveFileLookup", "true")
           .json(path))
     return df.withColumn("source_file", F.coalesce(F.col("source_file"),
                                                    F.col("_metadata.file_path")))

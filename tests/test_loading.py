@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetrisk.functions.columns import ts_literal
 from fleetrisk.operators.staging import clean_rows
-from fleetrisk.plans import exports, ingest, warehouse
+from fleetrisk.plans import exports, ingest, uploads, warehouse
 from fleetrisk.plans.storage import read_or_none
 from fleetrisk.sources.schemas import REQUIRED_COLUMNS, SOURCE_TABLES
 from fleetrisk.sources.tables import DEFAULT_RUN_TIMESTAMP, Telemetry
@@ -208,3 +208,16 @@ def test_late_file_with_old_ingestion_times_reaches_the_facts(spark):
         full = warehouse.build_star(staging, DEFAULT_RUN_TIMESTAMP)
         for name in ("fact_trip_safety", "fact_events"):
             assert _rows(spark.read.parquet(os.path.join(root, name)), ("load_timestamp",)) == _rows(full[name], ("load_timestamp",))
+
+
+def test_exports_are_compressed_and_load_as_they_are(spark, tmp_path):
+    # made-up payloads that repeat themselves as diagnostics do
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("trip_id"), F.lit("sensor ok; " * 40).alias("raw_data"))
+    exports.write_jsonl(rows, f"{tmp_path}/trips")
+    for folder, ending in (("trips", ".json.gz"),):
+        files = [f for f in (tmp_path / folder).iterdir() if f.name.startswith("part-")]
+        assert all(f.name.endswith(ending) for f in files)
+        assert sum(f.stat().st_size for f in files) < 2000 * 440 / 10
+    for directory in (tmp_path,):
+        found = uploads.read_uploads(spark, str(directory), "staging_trips").select("trip_id", "raw_data")
+        assert found.exceptAll(rows).isEmpty() and found.count() == 2000
