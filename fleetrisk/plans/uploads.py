@@ -25,8 +25,8 @@ FORMATS = (("json", "jsonl"), ("csv",))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows so that `read_uploads` gets them back unchanged: nulls are bare, empty texts a pair of quotes."""
-    (rows.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+    """Write rows, gzipped, so that `read_uploads` gets them back unchanged: nulls are bare, empty texts a pair of quotes."""
+    (rows.write.option("compression", "gzip").option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("timeZone", "UTC").csv(path))
 
 

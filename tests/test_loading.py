@@ -214,10 +214,11 @@ def test_exports_are_compressed_and_load_as_they_are(spark, tmp_path):
     # made-up payloads that repeat themselves as diagnostics do
     rows = spark.range(2000).select(F.col("id").cast("string").alias("trip_id"), F.lit("sensor ok; " * 40).alias("raw_data"))
     exports.write_jsonl(rows, f"{tmp_path}/trips")
-    for folder, ending in (("trips", ".json.gz"),):
+    uploads.write_csv(rows, f"{tmp_path}/csv/trips")
+    for folder, ending in (("trips", ".json.gz"), ("csv/trips", ".csv.gz")):
         files = [f for f in (tmp_path / folder).iterdir() if f.name.startswith("part-")]
         assert all(f.name.endswith(ending) for f in files)
         assert sum(f.stat().st_size for f in files) < 2000 * 440 / 10
-    for directory in (tmp_path,):
+    for directory in (tmp_path, tmp_path / "csv"):
         found = uploads.read_uploads(spark, str(directory), "staging_trips").select("trip_id", "raw_data")
         assert found.exceptAll(rows).isEmpty() and found.count() == 2000
