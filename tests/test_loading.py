@@ -222,3 +222,9 @@ def test_exports_are_compressed_and_load_as_they_are(spark, tmp_path):
     for directory in (tmp_path, tmp_path / "csv"):
         found = uploads.read_uploads(spark, str(directory), "staging_trips").select("trip_id", "raw_data")
         assert found.exceptAll(rows).isEmpty() and found.count() == 2000
+
+
+def test_buckets_of_large_facts_stay_small(spark):
+    rows = spark.range(84_000_000)
+    layout = warehouse.fact_layout("fact_events", {"staging_events": rows, "staging_trips": rows})
+    assert 84_000_000 / layout["buckets"] <= 1_000_000
