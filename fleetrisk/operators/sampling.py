@@ -38,6 +38,7 @@ SEED = 42
 FOREST = {"numTrees": 100, "maxDepth": 10, "minInstancesPerNode": 10}
 DETECTION_HOURS_PER_POSITION = 24.0
 BUCKET_BITS = 10  # range buckets for distributed ranking: 2^10 per label
+FIT_ROWS = 5_000  # least training rows per task of a forest's fit
 
 _MANTISSA = (1 << 53) - 1
 
@@ -80,7 +81,7 @@ def weights_stratified(features: DataFrame, target_rate: float = TARGET_RATE) ->
 def _forest(label_col: str, weight_col: str, seed: int) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features", labelCol=label_col, weightCol=weight_col, seed=seed,
-        probabilityCol="probability", rawPredictionCol="raw", predictionCol="pred", **FOREST,
+        probabilityCol="probability", rawPredictionCol="raw", predictionCol="pred", cacheNodeIds=True, **FOREST,
     )
 
 
@@ -102,10 +103,20 @@ def balanced_weight(df: DataFrame, power: int = 1) -> DataFrame:
     return df.join(F.broadcast(classes.select("label", w.alias("_w"))), "label", "inner")
 
 
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """Stored rows dealt out over all cores by trip, each part in a fixed order; few rows stay where they are.
+
+    Feature rows are narrow, so adaptive execution packs them into very few partitions. A forest reads them
+    dozens of times and does much work per row. More parts than cores would only multiply its partial statistics.
+    """
+    parts = min(rows.count() // FIT_ROWS, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(parts, "trip_id").sortWithinPartitions("trip_id") if parts > 1 else rows
+
+
 def _fit_balanced(rows: DataFrame, power: int, seed: int) -> PipelineModel:
     """Forest on class-balanced rows, which are stored first, as fitting reads them many times."""
     scratch_root(rows.sparkSession)
-    return _pipeline("label", "_w", seed).fit(balanced_weight(rows.checkpoint(), power).checkpoint())
+    return _pipeline("label", "_w", seed).fit(_dealt_out(balanced_weight(rows.checkpoint(), power)).checkpoint())
 
 
 def fit_propensity(features: DataFrame, seed: int = SEED) -> PipelineModel:

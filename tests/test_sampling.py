@@ -145,3 +145,12 @@ def test_jobs_run_side_by_side(spark):
         return spark.range(n).count()
 
     assert side_by_side(spark, job, [3, 5]) == [3, 5]
+
+
+def test_forest_training_rows_are_dealt_out_over_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "FIT_ROWS", 100)
+    feats = _features(spark).coalesce(1).checkpoint()
+    dealt = sampling._dealt_out(feats)
+    assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, feats.collect()))
+    assert sampling._dealt_out(feats.limit(150).checkpoint()).rdd.getNumPartitions() == 1
