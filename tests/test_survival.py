@@ -184,3 +184,18 @@ def test_interpolation_between_nodes_keeps_polynomials():
     nodes, points = np.linspace(2.0, 5.0, 9), np.linspace(2.0, 5.0, 40)
     curve = lambda x: x ** 5 - 3 * x ** 2 + 1
     assert survival._interpolation(nodes, points) @ curve(nodes) == pytest.approx(curve(points), rel=1e-9)
+
+
+def test_quantiles_equal_those_of_the_sorted_values(monkeypatch):
+    rng = np.random.default_rng(5)
+    values, weights = np.exp(3 * rng.normal(size=4000)), rng.random(4000)
+    order = np.argsort(values)
+    share = weights[order] / weights.sum()
+    want = np.interp([0.025, 0.975], np.cumsum(share) - 0.5 * share, values[order])
+    sizes, sort = [], np.argsort
+    monkeypatch.setattr(survival.np, "argsort", lambda a: (sizes.append(len(a)), sort(a))[1])
+    spread = survival._summarise(np.log(values), weights)
+    assert max(sizes) < 400  # only values near a quantile are sorted
+    found = survival._summarise(values, weights)
+    assert [found["q025"], found["q975"]] == pytest.approx(want, rel=1e-12)
+    assert spread["q025"] == pytest.approx(math.log(want[0]), rel=1e-3)
