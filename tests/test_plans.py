@@ -6,6 +6,7 @@ import tempfile
 
 from fleetrisk.operators import changepoint
 from fleetrisk.plans import warehouse
+from fleetrisk.plans.storage import overwrite_partitions
 from fleetrisk.sources.tables import DEFAULT_RUN_TIMESTAMP, Telemetry
 from tests.conftest import sf_dir
 
@@ -44,3 +45,11 @@ def test_no_single_partition_exchange_over_rows(spark):
     t = Telemetry(spark, sf_dir("sf0.001"))
     for df in (t.fact_trip_safety, t.fact_events, t.clean_trips, t.clean_events):
         assert "SinglePartition" not in plan_of(df)
+
+
+def test_a_partition_is_not_written_by_every_task(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id", "id % 5 AS day", "id % 2 AS part")
+    overwrite_partitions(rows, f"{tmp_path}/table", ["day", "part"])
+    stored = spark.read.parquet(f"{tmp_path}/table")
+    assert len(stored.inputFiles()) == 10
+    assert sorted(tuple(r) for r in stored.select("id", "day", "part").collect()) == [(i, i % 5, i % 2) for i in range(400)]
