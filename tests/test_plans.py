@@ -4,9 +4,11 @@ import datetime as dt
 import os
 import tempfile
 
+from fleetrisk import jobs
 from fleetrisk.operators import changepoint
 from fleetrisk.plans import warehouse
 from fleetrisk.plans.storage import overwrite_partitions
+from fleetrisk.sources.schemas import SOURCE_TABLES
 from fleetrisk.sources.tables import DEFAULT_RUN_TIMESTAMP, Telemetry
 from tests.conftest import sf_dir
 
@@ -53,3 +55,16 @@ def test_a_partition_is_not_written_by_every_task(spark, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/table")
     assert len(stored.inputFiles()) == 10
     assert sorted(tuple(r) for r in stored.select("id", "day", "part").collect()) == [(i, i % 5, i % 2) for i in range(400)]
+
+
+def test_sampling_jobs_build_the_facts_once(spark, tmp_path):
+    """A split reads its features twice, so they are stored first instead of being built from staging each time."""
+    # Made-up trips for the test.
+    spark.range(40).selectExpr(
+        "concat('TRIP_', id) AS trip_id", "'V1' AS vehicle_id", "timestamp '2025-05-20 08:00:00' AS start_timestamp",
+        "timestamp '2025-05-21 08:00:00' AS ingestion_timestamp").write.parquet(f"{tmp_path}/staging_trips.parquet")
+    for table in ("staging_events", "staging_mode_transitions"):
+        spark.createDataFrame([], SOURCE_TABLES[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    split = jobs.stratified_split(spark, str(tmp_path))
+    assert split.filter("split = 'test'").count() == 8
+    assert "staging_trips" not in plan_of(split)
